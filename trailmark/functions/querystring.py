@@ -20,24 +20,41 @@ def kept_pairs(query: Column) -> Column:
     return F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(REJECTED_PAIR))
 
 
+_MEMBERS = "array<struct<k:string,v:string>>"
+
+
 def query_string_members(query: Column | str) -> Column:
-    """Array of (k, v) structs, decoded, first value per key, keys ascending."""
+    """Array of (k, v) structs, decoded, first value per key, keys ascending.
+
+    Pairs are decoded once, sorted by (key, position) with the natural
+    ordering, and one pass keeps the first entry of each key.
+    """
     q = F.col(query) if isinstance(query, str) else query
 
-    def decode(p: Column) -> Column:
+    def decode(p: Column, i: Column) -> Column:
         parts = F.split(p, "=", 2)
         return F.struct(
             F.try_url_decode(F.element_at(parts, 1)).alias("k"),
+            i.alias("i"),
             F.try_url_decode(F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit(""))).alias("v"),
         )
 
-    members = F.transform(kept_pairs(q), decode)
-    keys = F.transform(members, lambda m: m["k"])
-    first = F.filter(members, lambda m, i: F.array_position(keys, m["k"]) == i + 1)
-    return F.array_sort(first)
+    ordered = F.sort_array(F.transform(kept_pairs(q), decode))
+
+    def keep_first(acc: Column, m: Column) -> Column:
+        new_key = (F.size(acc) == 0) | (F.try_element_at(acc, F.lit(-1))["k"] != m["k"])
+        entry = F.array(F.struct(m["k"].alias("k"), m["v"].alias("v")))
+        return F.when(new_key, F.concat(acc, entry)).otherwise(acc)
+
+    return F.aggregate(ordered, F.array().cast(_MEMBERS), keep_first)
 
 
 def query_string_payload(query: Column | str) -> Column:
     """JSON object text of the query's members, or null when none is kept."""
-    members = query_string_members(query)
-    return F.when(F.size(members) > 0, F.to_json(F.map_from_entries(members)))
+    return F.nullif(F.to_json(F.map_from_entries(query_string_members(query))), F.lit("{}"))
+
+
+def has_kept_pair(query: Column | str) -> Column:
+    """Whether a query string keeps at least one pair (false for null)."""
+    q = F.col(query) if isinstance(query, str) else query
+    return F.coalesce(F.size(kept_pairs(q)) > 0, F.lit(False))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.functions.querystring import kept_pairs, query_string_payload
+from trailmark.functions.querystring import has_kept_pair, query_string_payload
 from trailmark.schema import CSV_FIELDS, CSV_TEXT_DDL, EVENT_FIELDS
 
 
@@ -36,10 +36,8 @@ def beacon_payloads(requests: DataFrame) -> DataFrame:
 
 def pixel_payloads(requests: DataFrame) -> DataFrame:
     """Pixel requests whose query keeps a pair, as JSON text ``payload``."""
-    return (
-        requests.where(_is_pixel_route())
-        .select("request_id", query_string_payload("query").alias("payload"))
-        .where(F.col("payload").isNotNull())
+    return requests.where(_is_pixel_route() & has_kept_pair("query")).select(
+        "request_id", query_string_payload("query").alias("payload")
     )
 
 
@@ -50,14 +48,11 @@ def collect_payloads(requests: DataFrame) -> DataFrame:
     """
     beacon = _is_beacon_route() & _has_body()
     pixel_json = query_string_payload("query")
-    candidates = requests.where((_is_beacon_route() & _has_body()) | _is_pixel_route())
-    return (
-        candidates.select(
-            "request_id",
-            F.when(beacon, F.lit("beacon")).otherwise(F.lit("pixel")).alias("source"),
-            F.when(beacon, F.col("body")).otherwise(pixel_json.cast("binary")).alias("payload"),
-        )
-        .where(F.col("payload").isNotNull())
+    candidates = requests.where(beacon | (_is_pixel_route() & has_kept_pair("query")))
+    return candidates.select(
+        "request_id",
+        F.when(beacon, F.lit("beacon")).otherwise(F.lit("pixel")).alias("source"),
+        F.when(beacon, F.col("body")).otherwise(pixel_json.cast("binary")).alias("payload"),
     )
 
 
@@ -66,7 +61,7 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
     outcome = (
         F.when(_is_beacon_route() & _has_body(), F.lit("beacon"))
         .when(_is_beacon_route(), F.lit("empty_body"))
-        .when(_is_pixel_route() & (F.size(kept_pairs(F.col("query"))) > 0), F.lit("pixel"))
+        .when(_is_pixel_route() & has_kept_pair("query"), F.lit("pixel"))
         .when(_is_pixel_route(), F.lit("pixel_empty"))
         .otherwise(F.lit("ignored"))
     )
