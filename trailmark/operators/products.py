@@ -76,14 +76,19 @@ def product_co_occurrence(final_events: DataFrame, min_sessions: int = 5) -> Dat
     * the set-aside sessions then add their count to each candidate by two
       lookups, at most ``min_sessions - 1`` rows per candidate.
     """
-    touches = session_products(final_events)
+    return _co_occurrence(session_products(final_events).checkpoint(), min_sessions)
+
+
+def _co_occurrence(touches: DataFrame, min_sessions: int) -> DataFrame:
+    """Co-occurrence from materialized (sid, productId) touches, which every
+    branch below reads."""
     frequent = (
         touches.groupBy("productId")
         .agg(F.count(F.lit(1)).alias("_support"))
         .where(F.col("_support") >= min_sessions)
         .select("productId")
     )
-    kept = touches.join(frequent, "productId", "left_semi")
+    kept = touches.join(frequent, "productId", "left_semi").checkpoint()
     sizes = kept.groupBy("sid").agg(F.count(F.lit(1)).alias("_size"))
     heavy = sizes.orderBy(F.col("_size").desc(), F.col("sid").asc()).limit(max(min_sessions - 1, 0)).select("sid")
     # At most min_sessions - 1 rows: a proven bound, so broadcasting is safe.
@@ -120,20 +125,19 @@ def recommend_products(final_events: DataFrame, top_n: int = 10, min_sessions: i
     Products the session already touched are left out; the ``top_n`` best by
     score, then productId, are kept with their rank.
     """
-    routed = routed_events(final_events)
-    pairs = product_co_occurrence(routed, min_sessions)
+    touches = session_products(routed_events(final_events)).checkpoint()
+    pairs = _co_occurrence(touches, min_sessions).checkpoint()
     edges = pairs.select(
         F.col("product_a").alias("_src"), F.col("product_b").alias("productId"), "sessions"
     ).unionByName(
         pairs.select(F.col("product_b").alias("_src"), F.col("product_a").alias("productId"), "sessions")
     )
-    touches = session_products(routed)
     scored = (
         touches.select("sid", F.col("productId").alias("_src"))
         .join(edges, "_src")
-        .join(touches, ["sid", "productId"], "left_anti")
         .groupBy("sid", "productId")
         .agg(F.sum("sessions").alias("score"), F.count(F.lit(1)).alias("because_of"))
+        .join(touches, ["sid", "productId"], "left_anti")
     )
     best = Window.partitionBy("sid").orderBy(F.col("score").desc(), F.col("productId").asc())
     return (
