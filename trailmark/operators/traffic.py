@@ -81,10 +81,14 @@ def top_sessions(final_events: DataFrame, n: int = 20) -> DataFrame:
 
 
 def searches_with_query(events: DataFrame) -> DataFrame:
-    """Search rows with their folded query (NFKC, lower case, white space
-    collapsed); rows whose query folds to nothing are dropped."""
+    """Search rows with a query, plus the folded query (NFKC, lower case,
+    white space collapsed), which may be empty.
+
+    The fold runs once per row in Python; callers drop empty queries after
+    aggregating, so that no filter repeats the fold.
+    """
     searches = events.where((F.col("type") == "search") & F.col("searchQuery").isNotNull())
-    return searches.withColumn("query", fold_search_text(F.col("searchQuery"))).where(F.col("query") != "")
+    return searches.withColumn("query", fold_search_text(F.col("searchQuery")))
 
 
 def top_search_queries(events: DataFrame, n: int = 10) -> DataFrame:
@@ -93,8 +97,15 @@ def top_search_queries(events: DataFrame, n: int = 10) -> DataFrame:
     The rank filter lets Spark keep only the best ``n`` per culture in each
     partition before the shuffle.
     """
-    counted = searches_with_query(events).groupBy("culture", "query").agg(
-        F.count(F.lit(1)).alias("searches"), F.count_distinct("sid").alias("sessions")
+    counted = (
+        searches_with_query(events)
+        .groupBy("culture", "query")
+        .agg(
+            F.count(F.lit(1)).alias("searches"),
+            F.count_distinct("sid").alias("sessions"),
+            F.min(F.col("query") == "").alias("_empty"),
+        )
+        .where(~F.col("_empty"))
     )
     order = Window.partitionBy("culture").orderBy(F.col("searches").desc(), F.col("query").asc())
     return (
@@ -152,8 +163,16 @@ def approx_top_products(final_events: DataFrame, n: int = 20) -> DataFrame:
 
 
 def approx_distinct_queries(events: DataFrame) -> DataFrame:
-    """Exact searches and estimated distinct folded queries per culture."""
-    return searches_with_query(events).groupBy("culture").agg(
-        F.count(F.lit(1)).alias("searches"),
-        F.approx_count_distinct("query", SKETCH_RSD).cast("double").alias("queries_estimate"),
+    """Exact searches and estimated distinct folded queries per culture
+    (queries that fold to nothing are left out)."""
+    query = F.col("query")
+    kept = F.when(query != "", query)
+    return (
+        searches_with_query(events)
+        .groupBy("culture")
+        .agg(
+            F.count(kept).alias("searches"),
+            F.approx_count_distinct(kept, SKETCH_RSD).cast("double").alias("queries_estimate"),
+        )
+        .where(F.col("searches") > 0)
     )
