@@ -161,23 +161,28 @@ def product_transitions(events: DataFrame, slot_minutes: float = 1.0) -> DataFra
     """
     steps = _product_steps(events, slot_minutes)
     in_slot = Window.partitionBy("sid", "slot").orderBy("us", "productId")
+    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = steps.select(
         "sid",
         "slot",
         F.col("productId").alias("to_product"),
         F.lag("productId").over(in_slot).alias("_prev"),
         F.row_number().over(in_slot).alias("_rn"),
-    )
-    last_per_slot = steps.groupBy("sid", "slot").agg(
-        F.max(F.struct("us", "productId")).getField("productId").alias("_last")
+        F.last("productId").over(whole_slot).alias("_slot_last"),
     )
     by_slot = Window.partitionBy("sid").orderBy("slot")
-    carried = last_per_slot.select("sid", "slot", F.lag("_last").over(by_slot).alias("_carried"))
-    firsts = ranked.where(F.col("_rn") == 1).join(carried, ["sid", "slot"]).select(
-        "sid", F.col("_carried").alias("from_product"), "to_product"
+    carried = ranked.where(F.col("_rn") == 1).select(
+        "sid", "slot", F.lag("_slot_last").over(by_slot).alias("_carried")
+    )
+    pairs = (
+        ranked.join(carried, ["sid", "slot"])
+        .select(
+            "sid",
+            F.when(F.col("_rn") == 1, F.col("_carried")).otherwise(F.col("_prev")).alias("from_product"),
+            "to_product",
+        )
+        .where(F.col("from_product").isNotNull())
     )
-    inner = ranked.where(F.col("_rn") > 1).select("sid", F.col("_prev").alias("from_product"), "to_product")
-    pairs = inner.unionByName(firsts).where(F.col("from_product").isNotNull())
     return pairs.groupBy("from_product", "to_product").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("sid").alias("sessions"),
