@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 from helpers import bag
-from reference_impl import EVENT_FIELDS, event_time, fold_query
+from rules import EVENT_FIELDS, event_time, fold_query
 
 from trailmark.operators import models, products, sessions, traffic
 from trailmark.operators.events import routed_events

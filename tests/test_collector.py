@@ -6,7 +6,7 @@ import json
 
 from helpers import bag
 from pyspark.sql import functions as F
-from reference_impl import CSV_FIELDS, EVENT_FIELDS, csv_cells, pixel_members, request_outcome
+from rules import CSV_FIELDS, EVENT_FIELDS, csv_cells, pixel_members, request_outcome
 
 from trailmark.operators import collector
 

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from helpers import bag, rows_of
 from pyspark.sql import functions as F
-from reference_impl import EVENT_FIELDS, event_time
+from rules import EVENT_FIELDS, event_time
 
 from trailmark.operators import events
 from trailmark.schema import EVENT_SCHEMA

@@ -8,7 +8,7 @@ import os
 import pytest
 from helpers import bag, rows_of
 from pyspark.sql import functions as F
-from reference_impl import CSV_FIELDS, EVENT_FIELDS, csv_cells, f32, json_line_events
+from rules import CSV_FIELDS, EVENT_FIELDS, csv_cells, f32, json_line_events
 
 from trailmark.schema import EVENT_SCHEMA
 from trailmark.sources import events as event_files

@@ -7,7 +7,7 @@ import shutil
 
 from helpers import bag, rows_of
 from pyspark.sql import functions as F
-from reference_impl import EVENT_FIELDS, decode_payload
+from rules import EVENT_FIELDS, decode_payload
 
 from trailmark.operators import codec, sessions, traffic
 from trailmark.operators.events import routed_events

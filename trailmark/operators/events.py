@@ -32,14 +32,14 @@ def unroutable_events(events: DataFrame) -> DataFrame:
 
 
 def missing_required() -> Column:
-    """Names of the required fields that are null, in contract order; an empty
+    """Names of the required fields that are null, in definition order; an empty
     array for a valid row, never null."""
     return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS]))
 
 
 def validate_events(events: DataFrame) -> DataFrame:
     """Add ``missing``.  Empty strings count as present; no value or range is
-    checked, since the contract has no such rule."""
+    checked, since the event definition has no such rule."""
     return events.withColumn("missing", missing_required())
 
 

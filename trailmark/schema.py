@@ -1,7 +1,7 @@
-"""The event contract and the record layouts around it.
+"""The event definition and the record layouts around it.
 
 One event is a flat record of eleven fields.  The first nine are required by
-the contract, but nothing upstream enforces that: any field may be null once a
+the event definition, but nothing upstream enforces that: any field may be null once a
 payload has been parsed, so every field here is nullable and
 ``operators.events.validate_events`` does the checking.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Event fields in stream order (the order of the documented event contract).
+# Event fields in stream order (the order of the documented event definition).
 EVENT_FIELDS = [
     "sid",
     "channel",
@@ -25,7 +25,7 @@ EVENT_FIELDS = [
     "searchQuery",
 ]
 
-# Fields the contract requires, in the order a rejection lists them.
+# Fields the event definition requires, in the order a rejection lists them.
 REQUIRED_FIELDS = EVENT_FIELDS[:9]
 
 # Column order of CSV event exports.
