@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmark.functions.timeparse import event_time, routable
 from trailmark.schema import EVENT_FIELDS, REQUIRED_FIELDS
+from trailmark.workspace import shared_dir
 
 
 def with_event_time(events: DataFrame, name: str = "event_time") -> DataFrame:
@@ -127,6 +128,7 @@ def sort_by_event_time(events: DataFrame, extra_keys: list[str] | None = None) -
     rows are checkpointed to the session's checkpoint folder so that numbering
     and counting see the same partitions.
     """
+    shared_dir(events.sparkSession)
     ordered = with_event_time(events).orderBy(*event_order_keys(extra_keys))
     numbered = ordered.select(
         "*",

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from trailmark.operators.events import routed_events, with_event_time
 from trailmark.operators.sessions import session_summary
 
-CLICK_FEATURES = ["type", "channel", "culture", "productId", "hour"]
+# Categorical features of a click model.  Product ids are left out by
+# default: with few impressions per product they mostly add variance.
+CLICK_FEATURES = ["type", "channel", "culture", "hour"]
 
 
 def click_training_rows(final_events: DataFrame) -> DataFrame:
@@ -39,24 +41,26 @@ def click_training_rows(final_events: DataFrame) -> DataFrame:
 def predict_click(
     final_events: DataFrame,
     holdout_fraction: float = 0.2,
-    num_features: int = 1 << 18,
-    reg_param: float = 0.01,
+    num_features: int = 1 << 12,
+    reg_param: float = 0.1,
     seed: int = 7,
+    features: list[str] | None = None,
 ) -> DataFrame:
     """Probability that an ad or component impression is clicked.
 
-    Hashed one-hot features (type, channel, culture, product, hour of day)
-    feed a logistic regression; hashing needs no dictionary on the driver, so
-    it copes with any number of products.  Whole sessions are held out for
-    evaluation; every row is scored and marked ``train`` or ``test``.
+    Hashed one-hot features (by default type, channel, culture and hour of
+    day; ``productId`` can be added) feed a regularised logistic regression;
+    hashing needs no dictionary on the driver, so any number of distinct
+    values is fine.  Whole sessions are held out for evaluation; every row is
+    scored and marked ``train`` or ``test``.
     """
     rows = click_training_rows(final_events)
     bucket = F.abs(F.xxhash64("sid", F.lit(seed))) % 1000
     rows = rows.withColumn(
         "split", F.when(bucket < int(holdout_fraction * 1000), F.lit("test")).otherwise(F.lit("train"))
     )
-    hasher = FeatureHasher(inputCols=CLICK_FEATURES, outputCol="features", numFeatures=num_features,
-                           categoricalCols=CLICK_FEATURES)
+    cols = features or CLICK_FEATURES
+    hasher = FeatureHasher(inputCols=cols, outputCol="features", numFeatures=num_features, categoricalCols=cols)
     model = Pipeline(
         stages=[hasher, LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)]
     ).fit(rows.where(F.col("split") == "train"))

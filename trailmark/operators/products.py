@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.operators.events import routed_events
+from trailmark.workspace import shared_dir
 
 
 def _ctr(clicks: Column, impressions: Column) -> Column:
@@ -76,6 +77,7 @@ def product_co_occurrence(final_events: DataFrame, min_sessions: int = 5) -> Dat
     * the set-aside sessions then add their count to each candidate by two
       lookups, at most ``min_sessions - 1`` rows per candidate.
     """
+    shared_dir(final_events.sparkSession)
     return _co_occurrence(session_products(final_events).checkpoint(), min_sessions)
 
 
@@ -125,6 +127,7 @@ def recommend_products(final_events: DataFrame, top_n: int = 10, min_sessions: i
     Products the session already touched are left out; the ``top_n`` best by
     score, then productId, are kept with their rank.
     """
+    shared_dir(final_events.sparkSession)
     touches = session_products(routed_events(final_events)).checkpoint()
     pairs = _co_occurrence(touches, min_sessions).checkpoint()
     edges = pairs.select(
