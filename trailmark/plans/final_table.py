@@ -63,7 +63,7 @@ def events_per_day_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SESSION_SUMMARY_SQL = f"""
 SELECT sid, count(*) AS events, min(et) AS first_time, max(et) AS last_time,
-       epoch_us(max(et)) / 1e6 - epoch_us(min(et)) / 1e6 AS duration_seconds,
+       (epoch_us(max(et)) - epoch_us(min(et))) / 1e6 AS duration_seconds,
        count(*) FILTER (WHERE type = 'search') AS searches,
        count(*) FILTER (WHERE action = 'click') AS clicks,
        count(DISTINCT productId) AS products
