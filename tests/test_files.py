@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 import pytest
 from helpers import bag, rows_of
-from pyspark.sql import functions as F
 from rules import CSV_FIELDS, EVENT_FIELDS, csv_cells, f32, json_line_events
 
 from trailmark.schema import EVENT_SCHEMA

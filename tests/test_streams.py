@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from helpers import bag, rows_of
-from pyspark.sql import functions as F
 from rules import EVENT_FIELDS, decode_payload
 
 from trailmark.operators import codec, sessions, traffic
-from trailmark.operators.events import routed_events
+from trailmark.operators.events import routed_events, with_event_time
 from trailmark.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
 from trailmark.sources import events as event_files
 from trailmark.sources.topic import Topic, publish_messages, read_messages_batch
@@ -83,7 +83,6 @@ def test_publish_batch_and_stream(spark, scratch, odd):
     messages = spark.read.parquet(f"{odd}/messages.parquet")
     target = Topic(name="clickstream.replay", path=f"{scratch}/replay")
     publish_messages(messages, target)
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(odd + "/").where(F.lit(False))
     back = read_messages_batch(spark, target).collect()
     non_null = [bytes(r["value"]) for r in messages.collect() if r["value"] is not None]
     assert sorted(bytes(r["value"]) for r in back) == sorted(non_null)
@@ -94,7 +93,6 @@ def test_publish_batch_and_stream(spark, scratch, odd):
     q = publish_messages(source, streamed, checkpoint=f"{scratch}/ck", trigger=ingest.BOUNDED)
     ingest.run_to_end(q)
     assert read_messages_batch(spark, streamed).count() == len(non_null)
-    del stream
 
 
 def test_live_aggregations_match_batch(spark, scratch, odd):
@@ -124,8 +122,6 @@ def test_live_aggregations_match_batch(spark, scratch, odd):
     assert bag(rows_of(live.read_session_windows(spark, outs["slots"]))) == bag(
         rows_of(sessions.session_windows(decoded))
     )
-    from trailmark.operators.events import with_event_time
-
     windowed = live.windowed_counts_groups(with_event_time(decoded))
     assert bag(rows_of(live.read_windowed_counts(spark, outs["windows"]))) == bag(rows_of(windowed))
 
@@ -167,8 +163,6 @@ def test_daily_runs_equal_one_run(spark, scratch, odd):
     rebuilt = f"{scratch}/rebuilt"
     daily.replay_archive(spark, zones.archive, rebuilt)
     assert bag(rows_of(event_files.read_final(spark, rebuilt, view_name=None), EVENT_FIELDS)) == bag(once)
-    import pytest
-
     with pytest.raises(ValueError):
         daily.replay_archive(spark, zones.archive, rebuilt)
 

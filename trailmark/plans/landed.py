@@ -54,7 +54,8 @@ REJECTED_EVENTS_SQL = f"SELECT * FROM ({VALIDATE_EVENTS_SQL}) WHERE len(missing)
 def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected events written to a quarantine folder and read back."""
     quarantine = new_dir(spark, "quarantine")
-    event_files.quarantine(events.rejected_events(_landed(spark, tables_dir)), quarantine)
+    if not event_files.quarantine(events.rejected_events(_landed(spark, tables_dir)), quarantine):
+        return spark.createDataFrame([], REJECTED_SCHEMA)
     return event_files.read_quarantine(spark, quarantine, REJECTED_SCHEMA)
 
 
