@@ -120,3 +120,28 @@ def test_late_events(spark, odd):
             want.append((r["sid"], round(lag, 3)))
     got = [(r["sid"], round(r["lag_seconds"], 3)) for r in events.late_events(landed).collect()]
     assert bag(got) == bag(want)
+
+
+def test_landing_lag_by_day(spark, odd):
+    import math
+    from collections import defaultdict
+
+    landed = spark.read.parquet(f"{odd}/landed_events.parquet")
+    per_day, counts = defaultdict(list), defaultdict(int)
+    for r in landed.collect():
+        landed_at = r["landed_at"].replace(tzinfo=timezone.utc)
+        day = landed_at.date()
+        counts[day] += 1
+        et = event_time(r["timestamp"])
+        if et is not None:
+            per_day[day].append((landed_at - et).total_seconds())
+    out = {r["landed_day"]: r for r in events.landing_lag_by_day(landed).collect()}
+    assert set(out) == set(counts)
+    for day, lags in per_day.items():
+        lags.sort()
+        row = out[day]
+        assert row["events"] == counts[day] and row["timed_events"] == len(lags)
+        for q, got in ((0.5, row["lag_p50_seconds"]), (0.95, row["lag_p95_seconds"])):
+            target = math.ceil(q * len(lags))
+            ranks = [i + 1 for i, v in enumerate(lags) if abs(v - got) < 1e-6]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(lags) + 1

@@ -151,3 +151,32 @@ def sort_by_event_time(events: DataFrame, extra_keys: list[str] | None = None) -
         )
         .drop("_part", "_id", "_before")
     )
+
+
+def landing_lag_by_day(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of landing: events, events with a parseable event time, and
+    the median, 95th and 99th percentile of their landing lag in seconds.
+
+    Watches the ingest stream: with a five-minute trigger the median should
+    stay near minutes, and the tail shows late arrivals.
+    """
+    timed = with_event_time(events)
+    lag = (F.unix_micros("landed_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int"))
+    q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
+    return (
+        timed.groupBy(day.alias("landed_day"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count("event_time").alias("timed_events"),
+            q.alias("_q"),
+        )
+        .select(
+            "landed_day",
+            "events",
+            "timed_events",
+            F.col("_q")[0].alias("lag_p50_seconds"),
+            F.col("_q")[1].alias("lag_p95_seconds"),
+            F.col("_q")[2].alias("lag_p99_seconds"),
+        )
+    )

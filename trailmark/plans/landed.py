@@ -206,3 +206,8 @@ def write_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = stream_table(spark, tables_dir, "landed_events", LANDED_SCHEMA).select(*EVENT_FIELDS)
     ingest.run_to_end(ingest.write_raw_stream(stream, f"{out}/raw", f"{out}/checkpoint", ingest.BOUNDED))
     return event_files.read_events_json(spark, f"{out}/raw")
+
+
+def ingest_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lag percentiles per day of landing."""
+    return events.landing_lag_by_day(_landed(spark, tables_dir))
