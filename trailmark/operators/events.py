@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmark.functions.timeparse import event_time, routable
 from trailmark.schema import EVENT_FIELDS, REQUIRED_FIELDS
-from trailmark.workspace import shared_dir
+from trailmark.workspace import new_dir
 
 
 def with_event_time(events: DataFrame, name: str = "event_time") -> DataFrame:
@@ -122,19 +122,20 @@ def event_order_keys(extra: list[str] | None = None) -> list[Column]:
 def sort_by_event_time(events: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Order events by parsed event time and number them.
 
-    The sort is a range-partitioned distributed sort.  ``position`` is derived
-    from per-partition row numbers plus the sizes of the partitions before,
-    which are few rows, so no step sees more than one partition.  The sorted
-    rows are checkpointed to the session's checkpoint folder so that numbering
-    and counting see the same partitions.
+    The sort is a range-partitioned distributed sort, written once to a table
+    under the session's shared folder together with each row's partition and
+    place in it.  ``position`` is that place plus the sizes of the partitions
+    before, which are few rows, so no step sees more than one partition.
     """
-    shared_dir(events.sparkSession)
+    spark = events.sparkSession
     ordered = with_event_time(events).orderBy(*event_order_keys(extra_keys))
-    numbered = ordered.select(
+    sorted_path = new_dir(spark, "sorted")
+    ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_id"),
-    ).checkpoint(eager=True)
+    ).write.parquet(sorted_path)
+    numbered = spark.read.parquet(sorted_path)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.select(
         "_part",
@@ -143,6 +144,7 @@ def sort_by_event_time(events: DataFrame, extra_keys: list[str] | None = None) -
         ),
     )
     first_id = F.shiftleft(F.col("_part").cast("long"), 33)
+    # One row per partition of the sort: a proven bound, so broadcasting is safe.
     return (
         numbered.join(F.broadcast(before), "_part")
         .withColumn(
