@@ -180,3 +180,32 @@ def test_incremental_reads_take_new_files_only(spark, scratch):
     third = daily.take_new_events(spark, raw, f"{scratch}/ck", f"{scratch}/taken")
     rows = event_files.read_events_json(spark, third).collect()
     assert len(rows) == 1 and all(rows[0][f] is None for f in EVENT_FIELDS)
+
+
+def test_failed_daily_run_is_retried_without_duplicates(spark, scratch, odd):
+    raw = spark.read.parquet(f"{odd}/raw_lines.parquet").collect()
+    files = {}
+    for r in sorted(raw, key=lambda r: (r["file"], r["line_no"])):
+        files.setdefault(r["file"], []).append(r["line"])
+    zones = Zones(f"{scratch}/zones")
+    os.makedirs(zones.raw)
+    for name, lines in files.items():
+        with open(f"{zones.raw}/{name}", "w", encoding="utf-8") as out:
+            out.write("".join(line + "\n" for line in lines))
+    # A plain file where the archive folder belongs makes the batch fail after
+    # the final table was written and before the archive is.
+    os.makedirs(os.path.dirname(zones.archive), exist_ok=True)
+    with open(zones.archive, "w") as blocker:
+        blocker.write("in the way")
+    with pytest.raises(Exception):
+        daily.promote_events(spark, zones)
+    os.remove(zones.archive)
+    daily.promote_events(spark, zones)
+    daily.promote_events(spark, zones)
+
+    daily.route_raw_events(spark, zones.raw, f"{scratch}/once")
+    once = bag(rows_of(event_files.read_final(spark, f"{scratch}/once", view_name=None), EVENT_FIELDS))
+    promoted = bag(rows_of(event_files.read_final(spark, zones.final, view_name=None), EVENT_FIELDS))
+    assert promoted == once
+    archived = sorted(r["value"] for r in spark.read.text(zones.archive).collect())
+    assert archived == sorted(line for lines in files.values() for line in lines)
