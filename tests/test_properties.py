@@ -34,3 +34,41 @@ def test_routed_and_unroutable_make_the_input(spark, rows):
     unrouted = bag(rows_of(events.unroutable_events(df)))
     assert routed + unrouted == bag(rows_of(df))
     assert all(r[5] not in (None, "") for r in routed)
+
+
+keys = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), min_size=1, max_size=6)
+values = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=8)
+
+
+@slow
+@given(st.lists(st.dictionaries(keys, values, min_size=1, max_size=5), min_size=1, max_size=20))
+def test_pixel_query_strings_round_trip(spark, maps):
+    import json
+    from urllib.parse import urlencode
+
+    from trailmark.operators import collector
+
+    rows = [(i, "GET", "/pixel", urlencode(m), None) for i, m in enumerate(maps)]
+    requests = spark.createDataFrame(rows, "request_id long, method string, path string, query string, body binary")
+    got = {r["request_id"]: json.loads(r["payload"]) for r in collector.pixel_payloads(requests).collect()}
+    assert got == dict(enumerate(maps))
+
+
+# CSV exports are read line by line, so fields cannot hold line breaks.
+csv_text = st.one_of(
+    st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n"), max_size=12)
+)
+csv_event = st.tuples(*[coordinate if f in ("latitude", "longitude") else csv_text for f in EVENT_FIELDS])
+
+
+@slow
+@given(st.lists(csv_event, max_size=30))
+def test_csv_export_round_trip(spark, tmp_path_factory, rows):
+    from trailmark.sources import events as event_files
+
+    folder = str(tmp_path_factory.mktemp("csv"))
+    df = spark.createDataFrame(rows, EVENT_SCHEMA)
+    event_files.write_events_csv(df, f"{folder}/out")
+    back = rows_of(event_files.read_events_csv(spark, f"{folder}/out"), EVENT_FIELDS)
+    want = [tuple(None if v == "" else (f32(v) if isinstance(v, float) else v) for v in r) for r in rows]
+    assert bag(back) == bag(want)

@@ -128,7 +128,8 @@ def read_events_csv(spark: SparkSession, path: str, **options: str) -> DataFrame
 
     Headers, repeated header lines and blank lines give no row; missing
     trailing cells are null and extra cells dropped; an empty cell is null;
-    coordinates that are not numbers are null.
+    coordinates that are not numbers are null.  Records are lines, so a field
+    cannot hold a line break.
     """
     raw = spark.read.schema(CSV_TEXT_SCHEMA).options(**{**CSV_READ_OPTIONS, **options}).csv(path)
     is_header = F.lit(True)
@@ -141,5 +142,6 @@ def read_events_csv(spark: SparkSession, path: str, **options: str) -> DataFrame
 
 def write_events_csv(events: DataFrame, path: str, **options: str) -> None:
     """Export events as CSV in export column order, header in every file,
-    null as an empty cell, nothing trimmed."""
+    null as an empty cell, nothing trimmed.  Fields holding a line break do
+    not read back, since exports are read line by line."""
     events.select(*CSV_FIELDS).write.options(**{**CSV_WRITE_OPTIONS, **options}).csv(path)
