@@ -26,18 +26,22 @@ SELECT request_id, body AS value FROM requests WHERE method = 'POST' AND path =
 
 
 def beacon_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beacon requests and their bodies, JSON or not."""
     return collector.beacon_payloads(_requests(spark, tables_dir))
 
 
 def pixel_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pixel requests with their query strings as JSON objects of strings."""
     return collector.pixel_payloads(_requests(spark, tables_dir))
 
 
 def collect_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beacon bodies and pixel query strings as one payload feed."""
     return collector.collect_payloads(_requests(spark, tables_dir))
 
 
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per method, path and what the collector made of them."""
     return collector.request_outcomes(_requests(spark, tables_dir))
 
 

@@ -58,6 +58,7 @@ FROM {FINAL_SQL} f GROUP BY ALL
 
 
 def events_per_day_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily events and sessions per type in the final table."""
     return traffic.events_per_day_by_type(_final(spark, tables_dir))
 
 
@@ -72,6 +73,7 @@ FROM (SELECT *, {EVENT_TIME_SQL} AS et FROM {FINAL_SQL} f) WHERE sid IS NOT NULL
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per session: size, time span, searches, clicks, products."""
     return sessions.session_summary(_final(spark, tables_dir))
 
 
@@ -87,6 +89,7 @@ FROM n GROUP BY sid, w
 
 
 def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity windows per session id, split by 30 idle minutes."""
     return sessions.session_windows(_final(spark, tables_dir))
 
 
@@ -100,6 +103,7 @@ FROM {FINAL_SQL} f WHERE productId IS NOT NULL AND action IN ('impression', 'cli
 
 
 def product_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-through rate per product."""
     return products.product_ctr(_final(spark, tables_dir))
 
 
@@ -113,6 +117,7 @@ FROM landed_events WHERE type = 'ad' AND action IN ('impression', 'click') GROUP
 
 
 def ad_ctr_by_culture_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad click-through rate per culture and channel, for campaign planning."""
     return products.ad_ctr_by_culture_channel(read_table(spark, tables_dir, "landed_events"))
 
 
@@ -127,6 +132,7 @@ FROM landed_events WHERE type = 'component' GROUP BY channel
 
 
 def component_ctr_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How page components perform per channel, for layout analysis."""
     return products.component_ctr_by_channel(read_table(spark, tables_dir, "landed_events"))
 
 
@@ -138,6 +144,7 @@ FROM {FINAL_SQL} f GROUP BY culture, channel
 
 
 def culture_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where traffic comes from: events, sessions and share per culture and channel."""
     return traffic.culture_channel_mix(_final(spark, tables_dir))
 
 
@@ -149,10 +156,12 @@ FROM {FINAL_SQL} f WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180
 
 
 def geo_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and sessions per one-degree cell of latitude and longitude."""
     return traffic.geo_grid_counts(_final(spark, tables_dir))
 
 
 def top_search_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most searched folded queries per culture."""
     return traffic.top_search_queries(read_table(spark, tables_dir, "landed_events"))
 
 
@@ -171,6 +180,7 @@ FROM s WHERE first_search IS NOT NULL GROUP BY culture
 
 
 def search_to_click_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of searching sessions that later click a product component, per culture."""
     return sessions.search_to_click_conversion(read_table(spark, tables_dir, "landed_events"))
 
 
@@ -184,6 +194,7 @@ GROUP BY ALL HAVING count(*) >= 5
 
 
 def product_co_occurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs touched together by at least five sessions (also-viewed)."""
     return products.product_co_occurrence(_final(spark, tables_dir))
 
 
@@ -198,6 +209,7 @@ FROM p WHERE from_product IS NOT NULL GROUP BY ALL
 
 
 def product_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves from one product to the next within sessions, for next-product recommendation."""
     return sessions.product_transitions(_final(spark, tables_dir))
 
 
@@ -208,6 +220,7 @@ FROM (SELECT *, {EVENT_TIME_SQL} AS et FROM {FINAL_SQL} f) WHERE ipAddress IS NO
 
 
 def ip_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity per client address, to spot crawlers and shared addresses."""
     return traffic.ip_activity(_final(spark, tables_dir))
 
 
@@ -219,6 +232,7 @@ WHERE et IS NOT NULL GROUP BY sid
 
 
 def session_product_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered list of products each session touched, for sequence models."""
     return sessions.session_product_paths(_final(spark, tables_dir))
 
 
@@ -231,32 +245,40 @@ ORDER BY events DESC, sid LIMIT 20
 
 
 def top_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty busiest session ids with their share of all events."""
     return traffic.top_sessions(_final(spark, tables_dir))
 
 
 def approx_distinct_sessions_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact events and estimated distinct sessions per type, cheap enough for dashboards."""
     return traffic.approx_distinct_sessions_by_type(_final(spark, tables_dir))
 
 
 def approx_events_per_session_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of events per session, per channel."""
     return traffic.approx_events_per_session_quantiles(_final(spark, tables_dir))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent products in the final table with their counts."""
     return traffic.approx_top_products(_final(spark, tables_dir))
 
 
 def approx_distinct_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct folded search queries per culture, with exact search counts."""
     return traffic.approx_distinct_queries(read_table(spark, tables_dir, "landed_events"))
 
 
 def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten item-to-item recommendations per session."""
     return products.recommend_products(_final(spark, tables_dir))
 
 
 def predict_click(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click probability for ad and component impressions, with held-out sessions marked."""
     return models.predict_click(_final(spark, tables_dir))
 
 
 def segment_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour segment (clicker, searcher, browser) per session."""
     return models.segment_sessions(_final(spark, tables_dir))

@@ -45,6 +45,7 @@ VALIDATE_EVENTS_SQL = f"SELECT *, {MISSING_SQL} AS missing FROM landed_events"
 
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed events marked with the required fields they lack."""
     return events.validate_events(_landed(spark, tables_dir))
 
 
@@ -69,6 +70,7 @@ FROM landed_events
 
 
 def normalize_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search events without a query get 'unspecified' and lose their product."""
     return events.normalize_search(_landed(spark, tables_dir), F.lit("unspecified"))
 
 
@@ -76,6 +78,7 @@ DISTINCT_TYPES_SQL = "SELECT DISTINCT type FROM landed_events"
 
 
 def distinct_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct event types present, null included."""
     return events.distinct_types(_landed(spark, tables_dir))
 
 
@@ -106,6 +109,7 @@ SELECT type, count(*) AS events, coalesce(type <> '', false) AS routable FROM la
 
 
 def type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per exact type value and whether it can be routed."""
     return events.type_counts(_landed(spark, tables_dir))
 
 
@@ -113,6 +117,7 @@ UNROUTABLE_EVENTS_SQL = "SELECT * FROM landed_events WHERE type IS NULL OR type
 
 
 def unroutable_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose type is null or empty: they never reach the final table."""
     return events.unroutable_events(_landed(spark, tables_dir))
 
 
@@ -120,26 +125,32 @@ DUPLICATE_EVENT_ROWS_SQL = "SELECT *, count(*) AS copies FROM landed_events GROU
 
 
 def duplicate_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows that occur more than once, with their number of copies."""
     return events.duplicate_rows(_landed(spark, tables_dir))
 
 
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that landed more than an hour after their event time."""
     return events.late_events(_landed(spark, tables_dir))
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed events with their parsed event time."""
     return events.with_event_time(_landed(spark, tables_dir))
 
 
 def sort_by_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed events in event-time order, numbered."""
     return events.sort_by_event_time(_landed(spark, tables_dir), extra_keys=["landed_at"])
 
 
 def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed events as JSON payloads, to feed a table back into the topic."""
     return codec.encode_events(_landed(spark, tables_dir))
 
 
 def encode_events_quote_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed events as load-test payloads: all keys, every value a string."""
     return codec.encode_events(_landed(spark, tables_dir), quote_all=True)
 
 
@@ -150,6 +161,7 @@ ENCODE_DECODE_ROUNDTRIP_SQL = (
 
 
 def encode_decode_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed events encoded as payloads and decoded again; equals the input."""
     return codec.roundtrip_events(_landed(spark, tables_dir))
 
 

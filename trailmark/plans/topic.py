@@ -34,14 +34,17 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message value parsed into one flat event row."""
     return codec.decode_events(_messages(spark, tables_dir))
 
 
 def decode_events_coerce_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages, reading quoted coordinates too."""
     return codec.decode_events(_messages(spark, tables_dir), coerce_numbers=True)
 
 
 def decode_events_keep_unparsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages with the text of values that are not one JSON object."""
     return codec.decode_events(_messages(spark, tables_dir), keep_unparsed=True)
 
 
@@ -100,10 +103,12 @@ def validated_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_payload_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per payload kind, to size what decoding turns into empty rows."""
     return topic_ops.malformed_payload_counts(_messages(spark, tables_dir))
 
 
 def unknown_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload keys the event schema drops silently, with record counts."""
     return topic_ops.unknown_payload_keys(_messages(spark, tables_dir))
 
 
@@ -114,6 +119,7 @@ FROM messages GROUP BY key, value HAVING count(*) >= 2
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records sent more than once: same key and value at several offsets."""
     return topic_ops.duplicate_messages(_messages(spark, tables_dir))
 
 
@@ -126,6 +132,7 @@ FROM messages GROUP BY topic, "partition"
 
 
 def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: records, offset range, gaps and time range."""
     return topic_ops.topic_partition_offsets(_messages(spark, tables_dir))
 
 
