@@ -46,7 +46,15 @@ def _number_text(raw_number) -> str:
 
 
 def decode_payload(value: bytes | None, coerce_numbers: bool = False) -> dict:
-    """One payload as an event dict (all None when it is not one object)."""
+    """One payload as an event dict (all None when it is not one object).
+
+    Members apply in order.  A text field takes any value's text, so the last
+    one wins.  A coordinate takes numbers and null; a value it cannot read
+    (a string, unless ``coerce_numbers`` and it is a decimal number; a
+    boolean; an object) leaves what an earlier member set.  With
+    ``coerce_numbers`` coordinates are read as text, so the last member wins
+    and is kept only when it is a decimal number.
+    """
     empty = {f: None for f in EVENT_FIELDS}
     if value is None:
         return empty
@@ -55,36 +63,60 @@ def decode_payload(value: bytes | None, coerce_numbers: bool = False) -> dict:
     except UnicodeDecodeError:
         return empty
     try:
-        obj = json.loads(
+        pairs = json.loads(
             text,
             parse_constant=_reject_constant,
             parse_float=lambda s: ("num", s),
             parse_int=lambda s: ("num", s),
+            object_pairs_hook=lambda kv: ("obj", kv),
         )
     except (ValueError, _NotJson):
         return empty
-    if not isinstance(obj, dict):
+    if not (isinstance(pairs, tuple) and pairs[0] == "obj"):
         return empty
     out = dict(empty)
-    for name in EVENT_FIELDS:
-        if name not in obj:
-            continue
-        v = obj[name]
-        if v is None:
+    for name, v in pairs[1]:
+        if name not in out:
             continue
         if name in FLOATS:
-            if isinstance(v, tuple):
+            if coerce_numbers:
+                raw = None if v is None else (v[1] if _is_number(v) else (v if isinstance(v, str) else None))
+                out[name] = f32(float(raw)) if raw is not None and DECIMAL.match(raw) else None
+            elif v is None:
+                out[name] = None
+            elif _is_number(v):
                 out[name] = f32(float(v[1]))
-            elif coerce_numbers and isinstance(v, str) and DECIMAL.match(v):
-                out[name] = f32(float(v))
+        elif v is None:
+            out[name] = None
+        elif isinstance(v, str):
+            out[name] = v
+        elif _is_number(v):
+            out[name] = v[1]
+        elif isinstance(v, bool):
+            out[name] = "true" if v else "false"
         else:
-            if isinstance(v, str):
-                out[name] = v
-            elif isinstance(v, tuple):
-                out[name] = v[1]
+            # Objects and arrays under a text field give their compact JSON text.
+            out[name] = json.dumps(_plain(v), separators=(",", ":"), ensure_ascii=False)
     return out
 
 
+def _is_number(v) -> bool:
+    return isinstance(v, tuple) and v[0] == "num"
+
+
+def _plain(v):
+    """Undo the markers of ``decode_payload``'s parse."""
+    if _is_number(v):
+        return json.loads(v[1])
+    if isinstance(v, tuple) and v[0] == "obj":
+        return {k: _plain(x) for k, x in v[1]}
+    if isinstance(v, list):
+        return [_plain(x) for x in v]
+    if isinstance(v, dict):
+        return {k: _plain(x) for k, x in v.items()}
+    return v
+
+
 def payload_kind(value: bytes | None) -> str:
     if value is None:
         return "null"

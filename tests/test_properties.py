@@ -72,3 +72,45 @@ def test_csv_export_round_trip(spark, tmp_path_factory, rows):
     back = rows_of(event_files.read_events_csv(spark, f"{folder}/out"), EVENT_FIELDS)
     want = [tuple(None if v == "" else (f32(v) if isinstance(v, float) else v) for v in r) for r in rows]
     assert bag(back) == bag(want)
+
+
+json_value = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(10**6), max_value=10**6),
+    st.text(max_size=8),
+    st.sampled_from(["1.5", "-0.25", "north", ""]),
+    st.lists(st.integers(0, 9), max_size=2),
+)
+coordinate_value = st.one_of(json_value, st.floats(allow_nan=False, allow_infinity=False, width=32))
+member = st.one_of(
+    st.tuples(st.sampled_from([f for f in EVENT_FIELDS if f not in ("latitude", "longitude")] + ["SID", "other"]), json_value),
+    st.tuples(st.sampled_from(["latitude", "longitude"]), coordinate_value),
+)
+
+
+def _payload(members, pretty) -> bytes:
+    import json
+
+    body = ", ".join(f"{json.dumps(k)}: {json.dumps(v)}" for k, v in members)
+    return ("{\r\n " + body + "\r\n}" if pretty else "{" + body + "}").encode("utf-8")
+
+
+@slow
+@given(
+    st.lists(
+        st.one_of(
+            st.builds(_payload, st.lists(member, max_size=8), st.booleans()),
+            st.binary(max_size=12),
+        ),
+        max_size=30,
+    )
+)
+def test_decoding_follows_the_rules(spark, payloads):
+    from rules import decode_payload
+
+    df = spark.createDataFrame([(p,) for p in payloads], "value binary")
+    for coerce in (False, True):
+        got = rows_of(codec.decode_events(df, coerce_numbers=coerce), EVENT_FIELDS)
+        want = [tuple(decode_payload(p, coerce)[f] for f in EVENT_FIELDS) for p in payloads]
+        assert bag(got) == bag(want)
