@@ -126,9 +126,25 @@ def recommend_products(final_events: DataFrame, top_n: int = 10, min_sessions: i
     least ``min_sessions`` sessions, so scores rest on repeated behaviour).
     Products the session already touched are left out; the ``top_n`` best by
     score, then productId, are kept with their rank.
+
+    Sessions and products get exact surrogate ids (distinct values numbered
+    once and materialized), so the large join and aggregation run on long
+    keys; names come back for ranking ties and the output only.
     """
     shared_dir(final_events.sparkSession)
-    touches = session_products(routed_events(final_events)).checkpoint()
+    touches_by_name = session_products(routed_events(final_events)).checkpoint()
+    session_ids = (
+        touches_by_name.select("sid").distinct().withColumn("_s", F.monotonically_increasing_id()).checkpoint()
+    )
+    product_ids = (
+        touches_by_name.select("productId").distinct().withColumn("_p", F.monotonically_increasing_id()).checkpoint()
+    )
+    touches = (
+        touches_by_name.join(session_ids, "sid")
+        .join(product_ids, "productId")
+        .select(F.col("_s").alias("sid"), F.col("_p").alias("productId"))
+        .checkpoint()
+    )
     pairs = _co_occurrence(touches, min_sessions).checkpoint()
     edges = pairs.select(
         F.col("product_a").alias("_src"), F.col("product_b").alias("productId"), "sessions"
@@ -142,9 +158,13 @@ def recommend_products(final_events: DataFrame, top_n: int = 10, min_sessions: i
         .agg(F.sum("sessions").alias("score"), F.count(F.lit(1)).alias("because_of"))
         .join(touches, ["sid", "productId"], "left_anti")
     )
-    best = Window.partitionBy("sid").orderBy(F.col("score").desc(), F.col("productId").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= top_n)
-        .select("sid", "rank", "productId", F.col("score").cast("long").alias("score"), "because_of")
+    named = scored.join(product_ids.withColumnRenamed("productId", "_name"), F.col("productId") == F.col("_p"))
+    best = Window.partitionBy("sid").orderBy(F.col("score").desc(), F.col("_name").asc())
+    top = named.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_n)
+    return top.join(session_ids.withColumnRenamed("sid", "_sid"), F.col("sid") == F.col("_s")).select(
+        F.col("_sid").alias("sid"),
+        "rank",
+        F.col("_name").alias("productId"),
+        F.col("score").cast("long").alias("score"),
+        "because_of",
     )
