@@ -60,9 +60,14 @@ def predict_click(
         "split", F.when(bucket < int(holdout_fraction * 1000), F.lit("test")).otherwise(F.lit("train"))
     )
     cols = features or CLICK_FEATURES
-    hasher = FeatureHasher(inputCols=cols, outputCol="features", numFeatures=num_features, categoricalCols=cols)
+    hasher = FeatureHasher(
+        inputCols=cols, outputCol="features", numFeatures=num_features, categoricalCols=cols
+    )
     model = Pipeline(
-        stages=[hasher, LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)]
+        stages=[
+            hasher,
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50),
+        ]
     ).fit(rows.where(F.col("split") == "train"))
     scored = model.transform(rows)
     return scored.select(

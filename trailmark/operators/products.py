@@ -92,7 +92,11 @@ def _co_occurrence(touches: DataFrame, min_sessions: int) -> DataFrame:
     )
     kept = touches.join(frequent, "productId", "left_semi").checkpoint()
     sizes = kept.groupBy("sid").agg(F.count(F.lit(1)).alias("_size"))
-    heavy = sizes.orderBy(F.col("_size").desc(), F.col("sid").asc()).limit(max(min_sessions - 1, 0)).select("sid")
+    heavy = (
+        sizes.orderBy(F.col("_size").desc(), F.col("sid").asc())
+        .limit(max(min_sessions - 1, 0))
+        .select("sid")
+    )
     # At most min_sessions - 1 rows: a proven bound, so broadcasting is safe.
     ordinary = kept.join(F.broadcast(heavy), "sid", "left_anti")
     heavy_touches = kept.join(F.broadcast(heavy), "sid", "left_semi")
@@ -134,10 +138,16 @@ def recommend_products(final_events: DataFrame, top_n: int = 10, min_sessions: i
     shared_dir(final_events.sparkSession)
     touches_by_name = session_products(routed_events(final_events)).checkpoint()
     session_ids = (
-        touches_by_name.select("sid").distinct().withColumn("_s", F.monotonically_increasing_id()).checkpoint()
+        touches_by_name.select("sid")
+        .distinct()
+        .withColumn("_s", F.monotonically_increasing_id())
+        .checkpoint()
     )
     product_ids = (
-        touches_by_name.select("productId").distinct().withColumn("_p", F.monotonically_increasing_id()).checkpoint()
+        touches_by_name.select("productId")
+        .distinct()
+        .withColumn("_p", F.monotonically_increasing_id())
+        .checkpoint()
     )
     touches = (
         touches_by_name.join(session_ids, "sid")
@@ -158,7 +168,8 @@ def recommend_products(final_events: DataFrame, top_n: int = 10, min_sessions: i
         .agg(F.sum("sessions").alias("score"), F.count(F.lit(1)).alias("because_of"))
         .join(touches, ["sid", "productId"], "left_anti")
     )
-    named = scored.join(product_ids.withColumnRenamed("productId", "_name"), F.col("productId") == F.col("_p"))
+    names = product_ids.withColumnRenamed("productId", "_name")
+    named = scored.join(names, F.col("productId") == F.col("_p"))
     best = Window.partitionBy("sid").orderBy(F.col("score").desc(), F.col("_name").asc())
     top = named.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_n)
     return top.join(session_ids.withColumnRenamed("sid", "_sid"), F.col("sid") == F.col("_s")).select(

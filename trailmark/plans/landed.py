@@ -14,7 +14,9 @@ from trailmark.streaming import ingest
 from trailmark.workspace import new_dir
 
 LANDED_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("landed_at", T.TimestampType(), True)])
-REJECTED_SCHEMA = T.StructType(LANDED_SCHEMA.fields + [T.StructField("missing", T.ArrayType(T.StringType()), True)])
+REJECTED_SCHEMA = T.StructType(
+    LANDED_SCHEMA.fields + [T.StructField("missing", T.ArrayType(T.StringType()), True)]
+)
 
 MISSING_SQL = (
     "list_filter([CASE WHEN sid IS NULL THEN 'sid' END, CASE WHEN channel IS NULL THEN 'channel' END, "

@@ -15,7 +15,9 @@ from trailmark.operators import codec, topic as topic_ops
 from trailmark.schema import EVENT_FIELDS, EVENT_SCHEMA
 from trailmark.sources import events as event_files
 from trailmark.sources.tables import read_table
-from trailmark.sources.topic import Topic, publish_messages as publish, read_messages as subscribe, read_messages_batch
+from trailmark.sources.topic import Topic, read_messages_batch
+from trailmark.sources.topic import publish_messages as publish
+from trailmark.sources.topic import read_messages as subscribe
 from trailmark.streaming import ingest, live
 from trailmark.streaming.zones import Zones
 from trailmark.workspace import new_dir

@@ -21,7 +21,9 @@ from trailmark.sources.files import has_entries, refuse_stream_owned
 FINAL_VIEW = "final_events"
 
 
-def read_events_json(spark: SparkSession, path: str, schema: StructType | None = EVENT_SCHEMA, **options: str) -> DataFrame:
+def read_events_json(
+    spark: SparkSession, path: str, schema: StructType | None = EVENT_SCHEMA, **options: str
+) -> DataFrame:
     """Scan a JSON Lines folder with a fixed schema; never infers one.
 
     Names match exactly, unknown keys are ignored, an array line gives one row
