@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmark.functions.timeparse import event_time, routable
 from trailmark.schema import EVENT_FIELDS, REQUIRED_FIELDS
-from trailmark.workspace import new_dir
+from trailmark.workspace import materialize
 
 
 def with_event_time(events: DataFrame, name: str = "event_time") -> DataFrame:
@@ -127,15 +127,11 @@ def sort_by_event_time(events: DataFrame, extra_keys: list[str] | None = None) -
     place in it.  ``position`` is that place plus the sizes of the partitions
     before, which are few rows, so no step sees more than one partition.
     """
-    spark = events.sparkSession
     ordered = with_event_time(events).orderBy(*event_order_keys(extra_keys))
-    sorted_path = new_dir(spark, "sorted")
-    ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_id"),
-    ).write.parquet(sorted_path)
-    numbered = spark.read.parquet(sorted_path)
+    numbered = materialize(
+        ordered.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")),
+        "sorted",
+    )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.select(
         "_part",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.operators.events import routed_events
-from trailmark.workspace import shared_dir
+from trailmark.workspace import materialize
 
 
 def _ctr(clicks: Column, impressions: Column) -> Column:
@@ -77,8 +77,7 @@ def product_co_occurrence(final_events: DataFrame, min_sessions: int = 5) -> Dat
     * the set-aside sessions then add their count to each candidate by two
       lookups, at most ``min_sessions - 1`` rows per candidate.
     """
-    shared_dir(final_events.sparkSession)
-    return _co_occurrence(session_products(final_events).checkpoint(), min_sessions)
+    return _co_occurrence(materialize(session_products(final_events), "touches"), min_sessions)
 
 
 def _co_occurrence(touches: DataFrame, min_sessions: int) -> DataFrame:
@@ -90,7 +89,7 @@ def _co_occurrence(touches: DataFrame, min_sessions: int) -> DataFrame:
         .where(F.col("_support") >= min_sessions)
         .select("productId")
     )
-    kept = touches.join(frequent, "productId", "left_semi").checkpoint()
+    kept = materialize(touches.join(frequent, "productId", "left_semi"), "frequent-touches")
     sizes = kept.groupBy("sid").agg(F.count(F.lit(1)).alias("_size"))
     heavy = (
         sizes.orderBy(F.col("_size").desc(), F.col("sid").asc())
@@ -135,27 +134,21 @@ def recommend_products(final_events: DataFrame, top_n: int = 10, min_sessions: i
     once and materialized), so the large join and aggregation run on long
     keys; names come back for ranking ties and the output only.
     """
-    shared_dir(final_events.sparkSession)
-    touches_by_name = session_products(routed_events(final_events)).checkpoint()
-    session_ids = (
-        touches_by_name.select("sid")
-        .distinct()
-        .withColumn("_s", F.monotonically_increasing_id())
-        .checkpoint()
+    touches_by_name = materialize(session_products(routed_events(final_events)), "touches")
+    session_ids = materialize(
+        touches_by_name.select("sid").distinct().withColumn("_s", F.monotonically_increasing_id()), "session-ids"
     )
-    product_ids = (
-        touches_by_name.select("productId")
-        .distinct()
-        .withColumn("_p", F.monotonically_increasing_id())
-        .checkpoint()
+    product_ids = materialize(
+        touches_by_name.select("productId").distinct().withColumn("_p", F.monotonically_increasing_id()),
+        "product-ids",
     )
-    touches = (
+    touches = materialize(
         touches_by_name.join(session_ids, "sid")
         .join(product_ids, "productId")
-        .select(F.col("_s").alias("sid"), F.col("_p").alias("productId"))
-        .checkpoint()
+        .select(F.col("_s").alias("sid"), F.col("_p").alias("productId")),
+        "touch-ids",
     )
-    pairs = _co_occurrence(touches, min_sessions).checkpoint()
+    pairs = materialize(_co_occurrence(touches, min_sessions), "pairs")
     edges = pairs.select(
         F.col("product_a").alias("_src"), F.col("product_b").alias("productId"), "sessions"
     ).unionByName(
