@@ -14,7 +14,10 @@ from trailmark.schema import EVENT_SCHEMA
 text = st.one_of(st.none(), st.text(max_size=12), st.sampled_from(["", " ", "search", "Search", "ad ", "../x", "007"]))
 coordinate = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=32))
 event = st.tuples(*[coordinate if f in ("latitude", "longitude") else text for f in EVENT_FIELDS])
-slow = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+# Fixed examples, so that every run checks the same cases.
+slow = settings(
+    max_examples=8, deadline=None, suppress_health_check=list(HealthCheck), derandomize=True, database=None
+)
 
 
 @slow
@@ -54,9 +57,10 @@ def test_pixel_query_strings_round_trip(spark, maps):
     assert got == dict(enumerate(maps))
 
 
-# CSV exports are read line by line, so fields cannot hold line breaks.
+# CSV exports are read line by line, so fields cannot hold line breaks; the
+# CSV parser also drops NUL characters.
 csv_text = st.one_of(
-    st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n"), max_size=12)
+    st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n\x00"), max_size=12)
 )
 csv_event = st.tuples(*[coordinate if f in ("latitude", "longitude") else csv_text for f in EVENT_FIELDS])
 

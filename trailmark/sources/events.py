@@ -144,6 +144,7 @@ def read_events_csv(spark: SparkSession, path: str, **options: str) -> DataFrame
 
 def write_events_csv(events: DataFrame, path: str, **options: str) -> None:
     """Export events as CSV in export column order, header in every file,
-    null as an empty cell, nothing trimmed.  Fields holding a line break do
-    not read back, since exports are read line by line."""
+    null as an empty cell, nothing trimmed.  Fields holding a line break or a
+    NUL character do not read back: exports are read line by line, and the
+    CSV parser drops NUL."""
     events.select(*CSV_FIELDS).write.options(**{**CSV_WRITE_OPTIONS, **options}).csv(path)
