@@ -133,7 +133,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     return (
         chunks.mapInArrow(_read_chunks, "file long, doc_id long, first long, ids binary")
-        .join(files, "file")
+        .join(F.broadcast(files), "file")  # a few bytes for each file written
         .select("doc_id", (F.col("before") + F.col("first")).alias("start"), "ids")
     )
 
