@@ -1,10 +1,11 @@
 """Near copies of documents: MinHash candidates, verified step by step.
 
 Texts become sets of word shingles.  Equal sets are joined first.  Documents
-whose MinHash signatures agree in a band meet in a bucket.  There, one member at
-a time is compared with all others that are not yet connected with it, and then
-leaves; so a bucket of many copies costs one comparison each, not all pairs, and
-still no link between components is missed.  A pair's signatures are compared in
+whose MinHash signatures agree in a band meet in a bucket.  There, one member is
+compared with all others, then ``MORE`` members with all that are not yet connected
+with them, and so on, and those compared with all leave; so a bucket of many
+copies costs one comparison each, not all pairs, and still no link between
+components is missed.  A pair's signatures are compared in
 batches, and it is given up as soon as the posterior probability of a link falls
 below ``MISS``.  What survives is confirmed on the whole shingle sets.
 """
@@ -16,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.llm.bloom import bloom_filter, mark_possible, words_for
@@ -25,6 +26,8 @@ from trailmark.workspace import Scratch, materialize
 
 HASHES = 144
 BATCH = 24
+#: How many times as many members of a bucket each turn compares with the others.
+MORE = 32
 #: Highest probability that two documents at the threshold share no band.
 MISS_BANDS = 1e-4
 #: Highest posterior probability of a link at which a pair is given up.
@@ -116,6 +119,7 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
             .agg(
                 F.min("doc_id").alias("node"),
                 F.count("*").alias("copies"),
+                F.first("n_shingles").alias("n"),
                 F.first("signature").alias("signature"),
                 F.first("bands").alias("bands"),
             ),
@@ -193,9 +197,9 @@ def _links(
     scratch: Scratch, documents: DataFrame, sets: DataFrame, words: int, percent: int
 ) -> DataFrame:
     """Confirmed links (a, b) between sets that connect all that is similar."""
-    banded = sets.select("node", F.explode("bands").alias("bucket"))
+    banded = sets.select("node", "n", F.explode("bands").alias("bucket"))
     shared = scratch.table(banded.groupBy("bucket").count().where("count > 1"), "buckets")
-    members = scratch.table(banded.join(shared, "bucket").select("bucket", "node"), "members")
+    members = scratch.table(banded.join(shared, "bucket").select("bucket", "node", "n"), "members")
     nodes = scratch.table(members.select("node").distinct(), "nodes")
     signatures = scratch.table(sets.select("node", "signature").join(nodes, "node"), "signatures")
 
@@ -215,56 +219,41 @@ def _links(
         "shingles",
     )
 
-    links = None
+    links, centres = None, 1
     while True:
         if links is None:
             labelled = members.withColumn("label", F.col("node"))
         else:
             labels = connected_components(links).withColumnRenamed("component", "label")
             labelled = members.join(labels, "node", "left").select(
-                "bucket", "node", F.coalesce("label", "node").alias("label")
+                "bucket", "node", "n", F.coalesce("label", "node").alias("label")
             )
         # Buckets within one component have nothing more to tell.
-        parts = labelled.groupBy("bucket", "label").agg(
-            F.count("*").alias("n"), F.min("node").alias("centre")
+        parted = labelled.groupBy("bucket").agg(
+            F.min("label").alias("least"), F.max("label").alias("most")
         )
-        open_buckets = scratch.table(
-            parts.groupBy("bucket")
-            .agg(
-                F.min("centre").alias("centre"),
-                F.min_by("label", "centre").alias("centre_label"),
-                F.count("*").alias("labels"),
-                ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
-                F.sum("n").alias("n"),
-            )
-            .where("labels > 1"),
-            "open",
+        parted = scratch.table(parted.where("least != most").select("bucket"), "parted")
+        members = scratch.table(labelled.join(parted, "bucket"), "members")
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        centre = scratch.table(
+            members.withColumn("place", place).where(F.col("place") <= centres).drop("place"),
+            "centres",
         )
-        pairs, rows = open_buckets.agg(F.sum("pairs"), F.sum("n")).first()
-        if not pairs:
+        if centre.isEmpty():
             break
-        members = scratch.table(
-            labelled.join(open_buckets.select("bucket", "centre", "centre_label"), "bucket"), "members"
+        # Sets of too different sizes cannot be similar enough.
+        pairs = (
+            members.alias("m")
+            .join(centre.alias("c"), "bucket")
+            .where("m.label != c.label")
+            .where(F.least("m.n", "c.n") * 100 >= F.greatest("m.n", "c.n") * percent)
+            .select(F.least("m.node", "c.node").alias("a"), F.greatest("m.node", "c.node").alias("b"))
+            .distinct()
         )
-        last = links is not None and pairs <= 4 * rows
-        if last:  # few pairs are left: compare them all
-            other = members.select(
-                "bucket", F.col("node").alias("b"), F.col("label").alias("b_label")
-            )
-            candidates = (
-                members.join(other, "bucket")
-                .where("node < b and label != b_label")
-                .select(F.col("node").alias("a"), "b")
-            )
-        else:
-            candidates = members.where("label != centre_label").select(
-                F.col("centre").alias("a"), F.col("node").alias("b")
-            )
-            members = members.where("node != centre").select("bucket", "node")
-        found = _confirmed(scratch, candidates.distinct(), signatures, shingled, percent)
+        found = _confirmed(scratch, pairs, signatures, shingled, percent)
         links = found if links is None else links.union(found)
-        if last:
-            break
+        members = members.drop("label").join(centre, ["bucket", "node"], "left_anti")
+        centres *= MORE
     if links is None:
         return sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     return links
