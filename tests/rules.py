@@ -21,7 +21,7 @@ CSV_FIELDS = [
     "timestamp", "culture", "ipAddress", "latitude", "longitude",
 ]
 FLOATS = ("latitude", "longitude")
-DECIMAL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+DECIMAL = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\Z")
 
 
 def f32(x: float) -> float:
@@ -169,7 +169,7 @@ def request_outcome(method, path, query, body) -> str:
 
 
 _ISO = re.compile(
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?(Z|[+-][0-9]{2}:[0-9]{2})?\Z"
 )
 
 

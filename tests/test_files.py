@@ -104,7 +104,7 @@ def test_csv_roundtrip_and_reader(spark, scratch, odd):
     header = ",".join(CSV_FIELDS)
     want = []
     for text in files.values():
-        for line in text[1:]:
+        for line in text:
             line = line[:-1] if line.endswith("\r") else line
             if line.strip() == "" or line == header:
                 continue

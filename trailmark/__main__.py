@@ -30,6 +30,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--topic", default="clickstream.events")
     run.add_argument("--servers", help="Kafka bootstrap servers")
     run.add_argument("--topic-path", help="folder of record files, for a file-backed topic")
+    run.add_argument(
+        "--option",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="option of the topic's source, such as maxOffsetsPerTrigger=1000000; can be repeated",
+    )
     run.add_argument("--validated", action="store_true", help="quarantine events lacking required fields")
     run.add_argument("--once", action="store_true", help="process what is available, then stop")
     promote = jobs.add_parser("promote", help="daily: new raw files to the final table and archive")
@@ -47,14 +54,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "ingest":
         if not (args.servers or args.topic_path):
             raise SystemExit("ingest needs --servers or --topic-path")
-        topic = Topic(args.topic, servers=args.servers, path=None if args.servers else args.topic_path)
+        path = None if args.servers else args.topic_path
+        options = dict(option.split("=", 1) for option in args.option)
+        topic = Topic(args.topic, servers=args.servers, path=path, options=options)
         trigger = ingest.BOUNDED if args.once else None
         if args.validated:
             queries = list(ingest.validated_ingest_stream(spark, topic, zones, trigger))
         else:
             queries = [ingest.ingest_stream(spark, topic, zones, trigger)]
-        for query in queries:
-            ingest.run_to_end(query)
+        ingest.run_all_to_end(spark, queries)
     elif args.job == "promote":
         daily.promote_events(spark, zones)
     else:

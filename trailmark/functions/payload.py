@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from trailmark.schema import (
     EVENT_FIELDS,
@@ -14,7 +15,7 @@ from trailmark.schema import (
 )
 
 # A JSON number: optional sign, digits, optional fraction and exponent.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,6 +27,21 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def parse_whole(text: Column, kind: DataType) -> Column:
+    """The text's JSON value as ``kind``; null unless the text is one JSON value
+    and nothing else.
+
+    ``from_json`` ignores what follows a value.  Here the value stands inside an
+    object of two fields, whose last one only parses when nothing came in between.
+    """
+    end = F.xxhash64(text)
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"end":'), end.cast("string"), F.lit("}"))
+    frame = StructType().add("value", kind).add("end", LongType())
+    parsed = F.from_json(framed, frame, STRICT_JSON_OPTIONS)
+    whole = (parsed.getField("end") == end) & (F.size(F.json_object_keys(framed)) == 2)
+    return F.when(whole, parsed.getField("value"))
+
+
 def payload_kind(value: Column | str = "value") -> Column:
     """How far a payload parses: null, not_utf8, not_json, not_object or object.
 
@@ -36,11 +52,12 @@ def payload_kind(value: Column | str = "value") -> Column:
     keys = F.json_object_keys(text)
     variant = F.try_parse_json(text)
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
+    whole = parse_whole(text, StringType()).isNotNull() | (F.trim(text, F.lit(" \t\r\n")) == "null")
     return (
         F.when(v.isNull(), F.lit("null"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(keys.isNotNull() & (variant.isNotNull() | repeated), F.lit("object"))
-        .when(variant.isNotNull(), F.lit("not_object"))
+        .when(keys.isNotNull() & (variant.isNotNull() | repeated) & whole, F.lit("object"))
+        .when(variant.isNotNull() & whole, F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
 
@@ -56,9 +73,9 @@ def decode_payload(value: Column | str = "value", coerce_numbers: bool = False)
     """
     text = _col(value).cast("string")
     if not coerce_numbers:
-        parsed = F.from_json(text, EVENT_SCHEMA, STRICT_JSON_OPTIONS)
+        parsed = parse_whole(text, EVENT_SCHEMA)
     else:
-        loose = F.from_json(text, EVENT_TEXT_SCHEMA, STRICT_JSON_OPTIONS)
+        loose = parse_whole(text, EVENT_TEXT_SCHEMA)
         fields = []
         for name in EVENT_FIELDS:
             f = loose.getField(name)

@@ -74,7 +74,7 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
 # Standard CSV: comma, double quotes, a doubled quote inside quotes.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_QUOTED_SECTION = r'"([^"]|"")*"'
+_QUOTED_SECTION = r'"[^"]*"'
 
 
 def csv_cell_count(line: Column) -> Column:

@@ -20,6 +20,9 @@ from trailmark.sources.files import has_entries, refuse_stream_owned
 
 FINAL_VIEW = "final_events"
 
+# Only a line feed ends a line; a carriage return is white space within it.
+JSON_LINES_OPTIONS = {**STRICT_JSON_OPTIONS, "lineSep": "\n"}
+
 
 def read_events_json(
     spark: SparkSession, path: str, schema: StructType | None = EVENT_SCHEMA, **options: str
@@ -32,7 +35,7 @@ def read_events_json(
     """
     if schema is None:
         raise ValueError("a schema is required to read events")
-    return spark.read.schema(schema).options(**{**STRICT_JSON_OPTIONS, **options}).json(path)
+    return spark.read.schema(schema).options(**{**JSON_LINES_OPTIONS, **options}).json(path)
 
 
 def append_events(events: DataFrame, path: str, **options: str) -> bool:
@@ -79,7 +82,7 @@ def read_final(
     and scanned (a partition filter).  The result is registered as a
     temporary view for SQL unless ``view_name`` is None.
     """
-    table = spark.read.schema(EVENT_SCHEMA).options(**{**STRICT_JSON_OPTIONS, **options}).json(path)
+    table = spark.read.schema(EVENT_SCHEMA).options(**{**JSON_LINES_OPTIONS, **options}).json(path)
     if types is not None:
         table = table.where(F.col("type").isin(*types))
     table = table.select(*EVENT_FIELDS)
@@ -111,7 +114,7 @@ def read_quarantine(spark: SparkSession, path: str, schema: StructType, **option
 
 # Standard CSV both ways: double quotes, a doubled quote inside quotes, no
 # trimming; an empty cell is null.
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+CSV_READ_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trailmark.operators.codec import decode_events
 from trailmark.operators.events import validate_events
 from trailmark.schema import EVENT_FIELDS
+from trailmark.sources.files import exists
 from trailmark.sources.topic import Topic, read_messages
 from trailmark.streaming.zones import Zones
 
@@ -43,6 +44,13 @@ def write_raw_stream(
     return writer.start(path)
 
 
+def _refuse_lost_checkpoint(spark: SparkSession, zones: Zones) -> None:
+    """A new checkpoint counts batches from 0, and the raw zone's commit log
+    would silently skip those it already has."""
+    if exists(spark, f"{zones.raw}/_spark_metadata") and not exists(spark, zones.checkpoint("ingest")):
+        raise ValueError(f"{zones.raw} was written with another checkpoint than {zones.checkpoint('ingest')}")
+
+
 def ingest_stream(
     spark: SparkSession,
     topic: Topic,
@@ -57,6 +65,7 @@ def ingest_stream(
     ``{}``), so the raw zone accounts for the whole topic.
     """
     events = decode_events(read_messages(spark, topic), coerce_numbers=coerce_numbers)
+    _refuse_lost_checkpoint(spark, zones)
     return write_raw_stream(events, zones.raw, zones.checkpoint("ingest"), trigger)
 
 
@@ -70,12 +79,14 @@ def validated_ingest_stream(
     events lacking a required field go to the rejected zone with ``missing``.
 
     Two queries over the same topic, each with its own checkpoint, so each
-    sink keeps its exactly-once commit log.
+    sink keeps its exactly-once commit log.  The raw zone's checkpoint is that
+    of ``ingest_stream``, so a root can change from one to the other.
     """
+    _refuse_lost_checkpoint(spark, zones)
     checked = validate_events(decode_events(read_messages(spark, topic)))
     valid = checked.where(F.size("missing") == 0).select(*EVENT_FIELDS)
     rejected = checked.where(F.size("missing") > 0)
-    q_valid = write_raw_stream(valid, zones.raw, zones.checkpoint("ingest-valid"), trigger)
+    q_valid = write_raw_stream(valid, zones.raw, zones.checkpoint("ingest"), trigger)
     q_rejected = write_raw_stream(rejected, zones.rejected, zones.checkpoint("ingest-rejected"), trigger)
     return q_valid, q_rejected
 
@@ -90,3 +101,18 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_all_to_end(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Wait for several queries; if one fails, stop the others and raise its error."""
+    while True:
+        ended = [q for q in queries if not q.isActive]
+        for query in ended:
+            if query.exception() is not None:
+                for other in queries:
+                    other.stop()
+                raise query.exception()
+        if len(ended) == len(queries):
+            return
+        spark.streams.awaitAnyTermination(timeout=10)
+        spark.streams.resetTerminated()
