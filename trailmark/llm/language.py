@@ -42,7 +42,7 @@ class LanguageModel:
     def __init__(self, languages: list[str], entries: dict[tuple[int, str], list[int]]):
         self.languages = languages
         self.row = {key: i for i, key in enumerate(entries)}
-        counts = np.array(list(entries.values()), dtype=np.float64).reshape(-1, len(languages))
+        counts = np.array(list(entries.values()), dtype=np.float64).reshape(len(entries), len(languages))
         kinds = np.array([n for n, _ in entries], dtype=int)
         self.scores = np.zeros_like(counts)
         for n in range(LONGEST + 1):

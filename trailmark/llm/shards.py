@@ -84,10 +84,10 @@ def _propagate(scratch: Scratch, rows: DataFrame, count: int, shards: int) -> Da
         load = wishes.groupBy("target").agg(
             F.sum(staying).alias("staying"), F.sum(F.col("n") - staying).alias("wishing")
         )
-        held = units.groupBy(F.col("shard").alias("target")).agg(F.sum("n").alias("held"))
-        # One row per shard: the share of its would-be newcomers it has room for.
-        share = load.join(held, "target", "left").select(
-            "target", F.try_divide(room - F.coalesce("held", F.lit(0)), "wishing").alias("share")
+        # One row per shard: the share of its would-be newcomers that fit beside
+        # those who stay, as the others are about to leave.
+        share = load.select(
+            "target", F.try_divide(room - F.col("staying"), "wishing").alias("share")
         )
         draw = F.pmod(F.xxhash64("link", "home", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
         fits = (F.col("n") <= room) & (draw < F.coalesce("share", F.lit(0.0)))
