@@ -38,8 +38,10 @@ def parse_whole(text: Column, kind: DataType) -> Column:
     framed = F.concat(F.lit('{"value":'), text, F.lit(',"end":'), end.cast("string"), F.lit("}"))
     frame = StructType().add("value", kind).add("end", LongType())
     parsed = F.from_json(framed, frame, STRICT_JSON_OPTIONS)
-    whole = (parsed.getField("end") == end) & (F.size(F.json_object_keys(framed)) == 2)
-    return F.when(whole, parsed.getField("value"))
+    two_fields = F.size(F.json_object_keys(framed)) == 2
+    # Inside an array both fields come from one parse; apart, each would get its own.
+    whole = F.filter(F.array(parsed), lambda frame: (frame.getField("end") == end) & two_fields)
+    return F.get(whole, 0).getField("value")
 
 
 def payload_kind(value: Column | str = "value") -> Column:
