@@ -136,6 +136,30 @@ def test_exact_copies_against_brute_force(documents, texts, empty):
     assert exact_copies.drop_copies(empty).isEmpty()
 
 
+def test_near_copies_in_a_crowd(spark):
+    """A text with few to many changed words each time: some variants are links of the
+    text, some of each other only, and most are just too different."""
+    rnd = random.Random(8)
+    base, sets, rows = words(rnd, 120).split(), {}, []
+    for i in range(240):
+        text = list(base if i % 6 else rows[-1][1].split() if rows else base)
+        for at in rnd.sample(range(len(text)), rnd.randint(0, 9)):
+            text[at] = f"w{rnd.randint(0, 400)}"
+        rows.append((i, " ".join(text)))
+        sets[i] = set(near_copies.shingles(rows[-1][1], 3).tolist())
+    component = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = sorted((component[a], component[b]), reverse=True)
+                component = {i: new if c == old else c for i, c in component.items()}
+    assert len(set(component.values())) > near_copies.CROWD
+    found = near_copies.find_near_copies(
+        spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85
+    )
+    assert {r.doc_id: r.component_id for r in found.collect()} == component
+
+
 def test_near_copies_against_all_pairs(spark, documents, texts, empty):
     rnd = random.Random(8)
     base = words(rnd, 300).split()

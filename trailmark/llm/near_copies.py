@@ -1,13 +1,15 @@
 """Near copies of documents: MinHash candidates, verified step by step.
 
 Texts become sets of word shingles.  Equal sets are joined first.  Documents
-whose MinHash signatures agree in a band meet in a bucket.  There, one member is
-compared with all others, then ``MORE`` members with all that are not yet connected
-with them, and so on, and those compared with all leave; so a bucket of many
-copies costs one comparison each, not all pairs, and still no link between
-components is missed.  A pair's signatures are compared in
-batches, and it is given up as soon as the posterior probability of a link falls
-below ``MISS``.  What survives is confirmed on the whole shingle sets.
+whose MinHash signatures agree in a band meet in a bucket.  First all members of a
+bucket are compared with one of them, the one that meets the most documents; that
+connects most copies.  Then members that are not yet connected are compared with
+each other.  In a crowded bucket, two members are only compared if they share a
+shingle that few documents have, or if the shingles that many have would suffice
+for a link; so a crowd of texts just under the threshold costs no comparison of all
+its pairs, and still no link between components is missed.  A pair's signatures are
+compared in batches, and it is given up as soon as the posterior probability of a
+link falls below ``MISS``.  What survives is confirmed on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.llm.bloom import bloom_filter, mark_possible, words_for
@@ -26,8 +28,10 @@ from trailmark.workspace import Scratch, materialize
 
 HASHES = 144
 BATCH = 24
-#: How many times as many members of a bucket each turn compares with the others.
-MORE = 32
+#: Buckets with more unconnected members than this count as crowded.
+CROWD = 32
+#: In at most so many documents of crowded buckets, a shingle counts as rare.
+RARE = 48
 #: Highest probability that two documents at the threshold share no band.
 MISS_BANDS = 1e-4
 #: Highest posterior probability of a link at which a pair is given up.
@@ -198,8 +202,10 @@ def _links(
 ) -> DataFrame:
     """Confirmed links (a, b) between sets that connect all that is similar."""
     banded = sets.select("node", "n", F.explode("bands").alias("bucket"))
-    shared = scratch.table(banded.groupBy("bucket").count().where("count > 1"), "buckets")
-    members = scratch.table(banded.join(shared, "bucket").select("bucket", "node", "n"), "members")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = scratch.table(
+        banded.join(scratch.table(shared, "buckets"), "bucket"), "members"
+    )
     nodes = scratch.table(members.select("node").distinct(), "nodes")
     signatures = scratch.table(sets.select("node", "signature").join(nodes, "node"), "signatures")
 
@@ -219,44 +225,87 @@ def _links(
         "shingles",
     )
 
-    links, centres = None, 1
-    while True:
-        if links is None:
-            labelled = members.withColumn("label", F.col("node"))
-        else:
-            labels = connected_components(links).withColumnRenamed("component", "label")
-            labelled = members.join(labels, "node", "left").select(
-                "bucket", "node", "n", F.coalesce("label", "node").alias("label")
-            )
-        # Buckets within one component have nothing more to tell.
-        parted = labelled.groupBy("bucket").agg(
-            F.min("label").alias("least"), F.max("label").alias("most")
-        )
-        parted = scratch.table(parted.where("least != most").select("bucket"), "parted")
-        members = scratch.table(labelled.join(parted, "bucket"), "members")
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        centre = scratch.table(
-            members.withColumn("place", place).where(F.col("place") <= centres).drop("place"),
-            "centres",
-        )
-        if centre.isEmpty():
-            break
-        # Sets of too different sizes cannot be similar enough.
-        pairs = (
-            members.alias("m")
-            .join(centre.alias("c"), "bucket")
-            .where("m.label != c.label")
-            .where(F.least("m.n", "c.n") * 100 >= F.greatest("m.n", "c.n") * percent)
-            .select(F.least("m.node", "c.node").alias("a"), F.greatest("m.node", "c.node").alias("b"))
-            .distinct()
-        )
-        found = _confirmed(scratch, pairs, signatures, shingled, percent)
-        links = found if links is None else links.union(found)
-        members = members.drop("label").join(centre, ["bucket", "node"], "left_anti")
-        centres *= MORE
-    if links is None:
-        return sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    return links
+    # What meets the most others is most likely similar to them.
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    central = F.max(F.struct("met", (-F.col("node")).alias("order"), "node", "n"))
+    centres = members.join(met, "node").groupBy("bucket").agg(central.alias("centre"))
+    centres = centres.select("bucket", "centre.node", "centre.n")
+    pairs = _meetings(members, centres, "bucket", percent)
+    links = _confirmed(scratch, pairs, signatures, shingled, percent)
+
+    labels = connected_components(links).withColumnRenamed("component", "label")
+    labelled = members.drop("size").join(labels, "node", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "node"))
+    # Buckets within one component have nothing more to tell.
+    parted = labelled.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("label").alias("least"), F.max("label").alias("most")
+    )
+    parted = parted.where("least != most").select("bucket", "size")
+    rest = scratch.table(labelled.join(parted, "bucket"), "unconnected")
+    few, crowd = rest.where(F.col("size") <= CROWD), rest.where(F.col("size") > CROWD)
+    apart = (F.col("x.label") != F.col("y.label")) & (F.col("x.node") < F.col("y.node"))
+    pairs = _meetings(few, few, "bucket", percent, apart).union(
+        _crowded_pairs(scratch, crowd, shingled, percent)
+    )
+    return links.union(_confirmed(scratch, pairs.distinct(), signatures, shingled, percent))
+
+
+def _meetings(
+    left: DataFrame, right: DataFrame, key: str, percent: int, condition: Column | None = None
+) -> DataFrame:
+    """Distinct pairs a < b of nodes that share a ``key`` and whose sets are not of
+    too different sizes to be similar enough."""
+    fitting = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
+    fitting &= F.col("x.node") != F.col("y.node")
+    if condition is not None:
+        fitting &= condition
+    return (
+        left.alias("x")
+        .join(right.alias("y"), (F.col(f"x.{key}") == F.col(f"y.{key}")) & fitting)
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .distinct()
+    )
+
+
+def _crowded_pairs(
+    scratch: Scratch, crowd: DataFrame, shingled: DataFrame, percent: int
+) -> DataFrame:
+    """Pairs of different components in crowded buckets that can be links.
+
+    Sets x and y that share no rare shingle have at most min(common(x), common(y))
+    shingles in common.  They are a link only if (100 + percent) times that is at
+    least percent times the sum of their sizes.
+    """
+    nodes = scratch.table(crowd.select("node", "n", "label").distinct(), "crowd")
+    terms = shingled.join(nodes, "node").select(
+        "node", "n", "label", F.explode("shingles").alias("shingle")
+    )
+    terms = scratch.table(terms, "terms")
+    holders = terms.groupBy("shingle").agg(F.count("*").alias("holders"))
+    rare = scratch.table(terms.join(holders.where(F.col("holders") <= RARE), "shingle"), "rare")
+    apart = F.col("x.label") != F.col("y.label")
+    held = rare.where("holders > 1")
+    once = F.col("x.node") < F.col("y.node")
+    sharing = _meetings(held, held, "shingle", percent, apart & once)
+
+    # The largest partner with which the common shingles alone make a link.
+    rare_of = rare.groupBy("node").agg(F.count("*").alias("rare"))
+    common = F.col("n") - F.coalesce("rare", F.lit(0))
+    reach = F.floor(common * (100 + percent) / percent + 1e-6) - F.col("n")
+    reaches = nodes.join(rare_of, "node", "left").select("node", reach.alias("reach"))
+    smallest = crowd.groupBy("bucket").agg(F.min("n").alias("smallest"))
+    reaching = crowd.join(reaches, "node").join(smallest, "bucket").where("reach >= smallest")
+    reaching = scratch.table(reaching, "reaching")
+    # One side of every pair is outside the bucket's largest component.
+    largest = (
+        reaching.groupBy("bucket", "label")
+        .agg(F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("size", "label")).alias("largest"))
+    )
+    outside = reaching.join(largest, "bucket").where("label != largest.label")
+    within = (F.col("x.n") <= F.col("y.reach")) & (F.col("y.n") <= F.col("x.reach"))
+    return sharing.union(_meetings(outside, reaching, "bucket", percent, apart & within))
 
 
 def _confirmed(
