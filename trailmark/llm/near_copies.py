@@ -203,11 +203,8 @@ def _links(
     """Confirmed links (a, b) between sets that connect all that is similar."""
     banded = sets.select("node", "n", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = scratch.table(
-        banded.join(scratch.table(shared, "buckets"), "bucket"), "members"
-    )
+    members = scratch.table(banded.join(shared, "bucket"), "members")
     nodes = scratch.table(members.select("node").distinct(), "nodes")
-    signatures = scratch.table(sets.select("node", "signature").join(nodes, "node"), "signatures")
 
     # Only these documents' texts are read again; the filter keeps the others
     # out of the shuffle.
@@ -231,9 +228,9 @@ def _links(
     centres = members.join(met, "node").groupBy("bucket").agg(central.alias("centre"))
     centres = centres.select("bucket", "centre.node", "centre.n")
     pairs = _meetings(members, centres, "bucket", percent)
-    links = _confirmed(scratch, pairs, signatures, shingled, percent)
+    links = _confirmed(scratch, pairs, sets, shingled, percent)
 
-    labels = connected_components(links).withColumnRenamed("component", "label")
+    labels = connected_components(links, turns=2).withColumnRenamed("component", "label")
     labelled = members.drop("size").join(labels, "node", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "node"))
     # Buckets within one component have nothing more to tell.
@@ -247,7 +244,7 @@ def _links(
     pairs = _meetings(few, few, "bucket", percent, apart).union(
         _crowded_pairs(scratch, crowd, shingled, percent)
     )
-    return links.union(_confirmed(scratch, pairs.distinct(), signatures, shingled, percent))
+    return links.union(_confirmed(scratch, pairs.distinct(), sets, shingled, percent))
 
 
 def _meetings(
@@ -276,7 +273,7 @@ def _crowded_pairs(
     shingles in common.  They are a link only if (100 + percent) times that is at
     least percent times the sum of their sizes.
     """
-    nodes = scratch.table(crowd.select("node", "n", "label").distinct(), "crowd")
+    nodes = crowd.select("node", "n", "label").distinct()
     terms = shingled.join(nodes, "node").select(
         "node", "n", "label", F.explode("shingles").alias("shingle")
     )
@@ -309,7 +306,7 @@ def _crowded_pairs(
 
 
 def _confirmed(
-    scratch: Scratch, pairs: DataFrame, signatures: DataFrame, shingled: DataFrame, percent: int
+    scratch: Scratch, pairs: DataFrame, sets: DataFrame, shingled: DataFrame, percent: int
 ) -> DataFrame:
     """The pairs that are links."""
 
@@ -319,11 +316,8 @@ def _confirmed(
             pairs = pairs.join(values, side)
         return pairs
 
-    likely = scratch.table(
-        with_both(pairs, signatures, "signature").mapInArrow(
-            _likely(fewest_matches(percent)), "a long, b long"
-        ),
-        "likely",
+    likely = with_both(pairs, sets, "signature").mapInArrow(
+        _likely(fewest_matches(percent)), "a long, b long"
     )
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     both = with_both(likely, shingled, "shingles").select(
