@@ -28,7 +28,8 @@ BEGINNINGS = (4, 5, 6)
 #: Labelled documents to learn from, at most about so many of either label.
 MOST_DOCUMENTS = 6_000
 MOST_FEATURES = 50_000
-SHARDS = 4
+#: Chains trained apart and averaged, however many partitions the session uses.
+CHAINS = 4
 STEPS = 60
 KEPT_WORDS = 300_000
 
@@ -117,7 +118,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> Tagger:
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")  # copies of one text would make its words look telling
         .agg(F.max("toxic").cast("long").alias("toxic"))
-        .repartition(SHARDS, F.xxhash64("text"))
+        .withColumn("chain", F.pmod(F.xxhash64("text"), F.lit(CHAINS)))
     ).persist()
     try:
         telling = _telling_features(texts)
@@ -171,9 +172,12 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _train(texts: DataFrame, telling: frozenset[str]) -> Tagger:
     """Trains a chain on each part of the sample and averages the weights."""
-    parts = texts.mapInArrow(_fit(telling), "feature string, weight double")
-    averages = parts.groupBy("feature").agg(F.avg("weight").alias("weight")).collect()
-    weights = {r["feature"]: r["weight"] for r in averages}
+    fitted = texts.groupBy("chain").applyInArrow(_fit(telling), "feature string, weight double")
+    sums = fitted.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("chains"))
+    found = sums.collect()
+    # Every chain has a bias, but only the features of its own texts.
+    chains = max((r["chains"] for r in found if r["feature"] == " bias"), default=1)
+    weights = {r["feature"]: r["weight"] / chains for r in found}
     bias = weights.pop(" bias", -20.0)
     transitions = np.array([[weights.pop(f" {i}{j}", 0.0) for j in (0, 1)] for i in (0, 1)])
     return Tagger(weights, bias, transitions)
@@ -182,24 +186,19 @@ def _train(texts: DataFrame, telling: frozenset[str]) -> Tagger:
 def _fit(telling: frozenset[str]) -> Callable:
     """Gradient ascent on the likelihood of the derived token labels."""
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, toxic = [], []
-        for batch in batches:
-            texts += batch["text"].to_pylist()
-            toxic += batch["toxic"].to_pylist()
-        words, starts, owners = sentences(texts)
+    def fit(part: pa.Table) -> pa.Table:
+        words, starts, owners = sentences(part["text"].to_pylist())
         if not words:
-            return
-        names = sorted(telling)
+            return pa.table({"feature": pa.array([], pa.string()), "weight": pa.array([], pa.float64())})
+        met = {w: [f for f in features(w) if f in telling] for w in set(words)}
+        names = sorted({f for found in met.values() for f in found})
         place = {f: i for i, f in enumerate(names)}
-        own: dict[str, list[int]] = {
-            w: [place[f] for f in features(w) if f in place] for w in set(words)
-        }
+        own: dict[str, list[int]] = {w: [place[f] for f in found] for w, found in met.items()}
         token = np.array([t for t, w in enumerate(words) for _ in own[w]], dtype=int)
         feature = np.array([f for w in words for f in own[w]], dtype=int)
         tags = np.zeros(len(words))
         tags[token] = 1
-        tags *= np.array(toxic)[owners]
+        tags *= part["toxic"].to_numpy()[owners]
         after = np.setdiff1d(np.arange(1, len(words)), starts)
         seen = np.zeros((2, 2))
         np.add.at(seen, (tags[after - 1].astype(int), tags[after].astype(int)), 1)
@@ -221,8 +220,8 @@ def _fit(telling: frozenset[str]) -> Callable:
             weights, bias, transitions = weights + steps[0], bias + steps[1], transitions + steps[2]
         fitted = dict(zip(names, weights.tolist(), strict=True)) | {" bias": float(bias)}
         fitted |= {f" {i}{j}": float(transitions[i, j]) for i in (0, 1) for j in (0, 1)}
-        yield pa.RecordBatch.from_pydict(
-            {"feature": list(fitted), "weight": pa.array(fitted.values(), pa.float64())}
+        return pa.table(
+            {"feature": pa.array(fitted, pa.string()), "weight": pa.array(fitted.values(), pa.float64())}
         )
 
     return fit
