@@ -10,7 +10,8 @@ from rules import CSV_FIELDS, EVENT_FIELDS, csv_cells, f32, json_line_events
 
 from trailmark.schema import EVENT_SCHEMA
 from trailmark.sources import events as event_files
-from trailmark.streaming import ingest
+from trailmark.streaming import daily, ingest
+from trailmark.streaming.zones import Zones
 
 
 def _event(**fields):
@@ -55,6 +56,42 @@ def test_write_by_type_keeps_odd_types_inside(spark, scratch):
     assert spark.sql("SELECT count(*) FROM final_events").collect()[0][0] == len(back)
 
 
+def test_any_type_comes_back_from_the_final_table(spark, scratch):
+    # Made-up types that no folder can be named after.
+    types = ["x" * 300, "ü" * 100, "nul\0", "__HIVE_DEFAULT_PARTITION__", "#", "ad"]
+    df = spark.createDataFrame([_event(sid=str(i), type=t) for i, t in enumerate(types)], EVENT_SCHEMA)
+    zones = Zones(scratch)
+    event_files.append_events(df, zones.raw)
+    daily.promote_events(spark, zones)
+    event_files.write_by_type(df, zones.final)
+    back = rows_of(event_files.read_final(spark, zones.final, view_name=None), ["sid", "type"])
+    assert bag(back) == bag([(str(i), t) for i, t in enumerate(types)] * 2)
+    for asked in types:
+        found = event_files.read_final(spark, zones.final, types=[asked], view_name=None)
+        assert [r["type"] for r in found.collect()] == [asked] * 2
+    daily.replay_archive(spark, zones.archive, f"{scratch}/rebuilt")
+    rebuilt = event_files.read_final(spark, f"{scratch}/rebuilt", view_name=None)
+    assert sorted(r["type"] for r in rebuilt.collect()) == sorted(types)
+
+
+def test_text_after_a_value_spoils_the_line(spark, scratch):
+    # Deliberately corrupted lines, made up for the test.
+    lines = ['{"sid":"a"} xyz', '{"sid":"a"}{"sid":"b"}', '[{"sid":"a"}] xyz', '{"sid":"c"}\r', "\r", '[{"sid":"d"}]']
+    _write_lines(f"{scratch}/raw", "a.json", lines)
+    want = [None, None, None, "c", "d"]
+    assert bag(rows_of(event_files.read_events_json(spark, f"{scratch}/raw"), ["sid"])) == bag([(s,) for s in want])
+    taken = daily.take_new_events(spark, f"{scratch}/raw", f"{scratch}/ck", f"{scratch}/taken")
+    assert bag(rows_of(event_files.read_events_json(spark, taken), ["sid"])) == bag([(s,) for s in want])
+
+
+def test_line_breaks_survive_a_csv_export(spark, scratch):
+    # Made-up queries with every kind of line break.
+    rows = [_event(sid=str(i), searchQuery=q) for i, q in enumerate(["a\nb", "a\r\nb", "\ra", 'a"\n"b\n'])]
+    event_files.write_events_csv(spark.createDataFrame(rows, EVENT_SCHEMA), f"{scratch}/csv")
+    back = event_files.read_events_csv(spark, f"{scratch}/csv", line_breaks_in_fields=True)
+    assert bag(rows_of(back, EVENT_FIELDS)) == bag(rows)
+
+
 def test_empty_inputs_write_nothing(spark, scratch):
     empty = spark.createDataFrame([], EVENT_SCHEMA)
     assert not event_files.append_events(empty, f"{scratch}/appended")

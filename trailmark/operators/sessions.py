@@ -157,7 +157,7 @@ def product_transitions(events: DataFrame, slot_minutes: float = 1.0) -> DataFra
     consecutive rows is a transition, equal products and repeated rows
     included.  Inside a slot the predecessor comes from a window over that
     slot; the first row of a slot takes the last row of the previous non-empty
-    slot of its session.
+    slot of its session, from a window over the slots' first rows only.
     """
     steps = _product_steps(events, slot_minutes)
     in_slot = Window.partitionBy("sid", "slot").orderBy("us", "productId")
@@ -171,18 +171,11 @@ def product_transitions(events: DataFrame, slot_minutes: float = 1.0) -> DataFra
         F.last("productId").over(whole_slot).alias("_slot_last"),
     )
     by_slot = Window.partitionBy("sid").orderBy("slot")
-    carried = ranked.where(F.col("_rn") == 1).select(
-        "sid", "slot", F.lag("_slot_last").over(by_slot).alias("_carried")
-    )
-    pairs = (
-        ranked.join(carried, ["sid", "slot"])
-        .select(
-            "sid",
-            F.when(F.col("_rn") == 1, F.col("_carried")).otherwise(F.col("_prev")).alias("from_product"),
-            "to_product",
-        )
-        .where(F.col("from_product").isNotNull())
+    inside = ranked.where(F.col("_rn") > 1).select("sid", F.col("_prev").alias("from_product"), "to_product")
+    between = ranked.where(F.col("_rn") == 1).select(
+        "sid", F.lag("_slot_last").over(by_slot).alias("from_product"), "to_product"
     )
+    pairs = inside.unionByName(between).where(F.col("from_product").isNotNull())
     return pairs.groupBy("from_product", "to_product").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("sid").alias("sessions"),

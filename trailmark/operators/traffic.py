@@ -80,15 +80,16 @@ def top_sessions(final_events: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def searches_with_query(events: DataFrame) -> DataFrame:
-    """Search rows with a query, plus the folded query (NFKC, lower case,
-    white space collapsed), which may be empty.
+def folded_searches(events: DataFrame, *keys: str) -> DataFrame:
+    """Searches per ``keys`` and query text, with the folded query (NFKC, lower
+    case, white space collapsed), which may be empty.
 
-    The fold runs once per row in Python; callers drop empty queries after
-    aggregating, so that no filter repeats the fold.
+    The fold runs in Python, once per group of equal texts; callers drop empty
+    queries after aggregating, so that no filter repeats the fold.
     """
     searches = events.where((F.col("type") == "search") & F.col("searchQuery").isNotNull())
-    return searches.withColumn("query", fold_search_text(F.col("searchQuery")))
+    counted = searches.groupBy(*keys, "searchQuery").agg(F.count(F.lit(1)).alias("searches"))
+    return counted.withColumn("query", fold_search_text(F.col("searchQuery")))
 
 
 def top_search_queries(events: DataFrame, n: int = 10) -> DataFrame:
@@ -98,10 +99,10 @@ def top_search_queries(events: DataFrame, n: int = 10) -> DataFrame:
     partition before the shuffle.
     """
     counted = (
-        searches_with_query(events)
+        folded_searches(events, "culture", "sid")
         .groupBy("culture", "query")
         .agg(
-            F.count(F.lit(1)).alias("searches"),
+            F.sum("searches").alias("searches"),
             F.count_distinct("sid").alias("sessions"),
             F.min(F.col("query") == "").alias("_empty"),
         )
@@ -168,10 +169,10 @@ def approx_distinct_queries(events: DataFrame) -> DataFrame:
     query = F.col("query")
     kept = F.when(query != "", query)
     return (
-        searches_with_query(events)
+        folded_searches(events, "culture")
         .groupBy("culture")
         .agg(
-            F.count(kept).alias("searches"),
+            F.sum(F.when(kept.isNotNull(), F.col("searches"))).alias("searches"),
             F.approx_count_distinct(kept, SKETCH_RSD).cast("double").alias("queries_estimate"),
         )
         .where(F.col("searches") > 0)

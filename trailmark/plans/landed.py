@@ -210,7 +210,7 @@ def write_events_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the landed events as CSV and read the files back."""
     out = new_dir(spark, "csv")
     event_files.write_events_csv(_event_fields(spark, tables_dir), out)
-    return event_files.read_events_csv(spark, out)
+    return event_files.read_events_csv(spark, out, line_breaks_in_fields=True)
 
 
 def write_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

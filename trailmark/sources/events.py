@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailmark.functions.payload import DECIMAL_NUMBER
 from trailmark.functions.timeparse import routable
+from trailmark.operators.raw_files import parse_json_lines
 from trailmark.schema import (
     CSV_FIELDS,
     CSV_TEXT_SCHEMA,
@@ -20,6 +23,12 @@ from trailmark.sources.files import has_entries, refuse_stream_owned
 
 FINAL_VIEW = "final_events"
 
+# The final table's rows, and the folders they lie in: run=<write>/type_key=<type>.
+FINAL_SCHEMA = StructType([*EVENT_SCHEMA.fields]).add("run", "string").add("type_key", "string")
+
+# File systems allow names of 255 bytes, and escaping a byte takes three.
+LONGEST_TYPE_IN_PATH = 80
+
 # Only a line feed ends a line; a carriage return is white space within it.
 JSON_LINES_OPTIONS = {**STRICT_JSON_OPTIONS, "lineSep": "\n"}
 
@@ -30,12 +39,13 @@ def read_events_json(
     """Scan a JSON Lines folder with a fixed schema; never infers one.
 
     Names match exactly, unknown keys are ignored, an array line gives one row
-    per element, an unparsable line gives an all-null row and blank lines give
-    none.  Reader options pass through (strict JSON unless overridden).
+    per element, a line that is not one JSON value gives an all-null row and
+    blank lines give none.  Options go to the reader of the lines.
     """
     if schema is None:
         raise ValueError("a schema is required to read events")
-    return spark.read.schema(schema).options(**{**JSON_LINES_OPTIONS, **options}).json(path)
+    lines = spark.read.options(**{"lineSep": "\n", **options}).text(path)
+    return parse_json_lines(lines.select("value"), schema)
 
 
 def append_events(events: DataFrame, path: str, **options: str) -> bool:
@@ -51,20 +61,38 @@ def append_events(events: DataFrame, path: str, **options: str) -> bool:
     return True
 
 
+def type_key(event_type: Column) -> Column:
+    """The folder name of a type: the type itself, or '#' and its SHA-256 where
+    the type is too long or means something else as a folder name."""
+    plain = (
+        (F.octet_length(event_type) <= LONGEST_TYPE_IN_PATH)
+        & ~event_type.startswith("#")
+        & ~event_type.contains("\0")
+        & (event_type != "__HIVE_DEFAULT_PARTITION__")
+    )
+    return F.when(plain, event_type).otherwise(F.concat(F.lit("#"), F.sha2(event_type, 256)))
+
+
+def write_run(events: DataFrame, path: str, run: str | int, **options: str) -> None:
+    """Write the routable events as one run of the final table, replacing what
+    an earlier attempt at the same run left."""
+    routed = events.where(routable("type")).select(*EVENT_FIELDS, type_key(F.col("type")).alias("type_key"))
+    routed.write.mode("overwrite").partitionBy("type_key").options(**options).json(f"{path}/run={run}")
+
+
 def write_by_type(events: DataFrame, path: str, **options: str) -> bool:
     """Append each event under the part of the final table for its type.
 
     One partitioned write, whatever the number of types; no shuffle.  Types
-    come from the data and go into ``type=<value>`` folders whose names escape
-    path characters, so '../x' or 'a/b' stay inside the table.  Rows whose
-    type is null or empty are not written.  Returns whether anything was
+    come from the data; their folders' names escape path characters, so '../x'
+    or 'a/b' stay inside the table, and the rows keep the type as it is.  Rows
+    whose type is null or empty are not written.  Returns whether anything was
     written.
     """
     refuse_stream_owned(events.sparkSession, path)
-    routed = events.where(routable("type")).select(*EVENT_FIELDS)
-    if routed.isEmpty():
+    if events.where(routable("type")).isEmpty():
         return False
-    routed.write.partitionBy("type").mode("append").options(**options).json(path)
+    write_run(events, path, uuid.uuid4().hex, **options)
     return True
 
 
@@ -77,14 +105,14 @@ def read_final(
 ) -> DataFrame:
     """The final table as one DataFrame, fields in event order.
 
-    ``type`` comes from the folder names and is read as text with the event
-    schema, so '007' stays '007'.  With ``types`` only those parts are listed
-    and scanned (a partition filter).  The result is registered as a
-    temporary view for SQL unless ``view_name`` is None.
+    With ``types`` only the folders of those types are scanned (a partition
+    filter).  The result is registered as a temporary view for SQL unless
+    ``view_name`` is None.
     """
-    table = spark.read.schema(EVENT_SCHEMA).options(**{**JSON_LINES_OPTIONS, **options}).json(path)
+    table = spark.read.schema(FINAL_SCHEMA).options(**{**JSON_LINES_OPTIONS, **options}).json(path)
     if types is not None:
-        table = table.where(F.col("type").isin(*types))
+        folders = [type_key(F.lit(t).cast("string")) for t in types]
+        table = table.where(F.col("type_key").isin(*folders) & F.col("type").isin(*types))
     table = table.select(*EVENT_FIELDS)
     if view_name:
         table.createOrReplaceTempView(view_name)
@@ -121,6 +149,8 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # One task reads a whole file when fields may hold line breaks.
+    "maxRecordsPerFile": "1000000",
 }
 
 
@@ -128,14 +158,19 @@ def _csv_number(cell):
     return F.when(cell.rlike(DECIMAL_NUMBER), cell.try_cast("float"))
 
 
-def read_events_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def read_events_csv(
+    spark: SparkSession, path: str, line_breaks_in_fields: bool = False, **options: str
+) -> DataFrame:
     """Read CSV event exports, binding cells by export column order.
 
     Headers, repeated header lines and blank lines give no row; missing
     trailing cells are null and extra cells dropped; an empty cell is null;
-    coordinates that are not numbers are null.  Records are lines, so a field
-    cannot hold a line break.
+    coordinates that are not numbers are null.  Records are lines, unless
+    ``line_breaks_in_fields`` is set, as exports by ``write_events_csv`` need:
+    then quoted fields may hold line breaks, and files are not split.
     """
+    if line_breaks_in_fields:
+        options = {"multiLine": "true", "lineSep": "\n", **options}
     raw = spark.read.schema(CSV_TEXT_SCHEMA).options(**{**CSV_READ_OPTIONS, **options}).csv(path)
     is_header = F.lit(True)
     for name in CSV_FIELDS:
@@ -147,7 +182,6 @@ def read_events_csv(spark: SparkSession, path: str, **options: str) -> DataFrame
 
 def write_events_csv(events: DataFrame, path: str, **options: str) -> None:
     """Export events as CSV in export column order, header in every file,
-    null as an empty cell, nothing trimmed.  Fields holding a line break or a
-    NUL character do not read back: exports are read line by line, and the
-    CSV parser drops NUL."""
+    null as an empty cell, nothing trimmed.  Fields holding a line break read
+    back with ``line_breaks_in_fields``; the CSV parser drops NUL characters."""
     events.select(*CSV_FIELDS).write.options(**{**CSV_WRITE_OPTIONS, **options}).csv(path)
