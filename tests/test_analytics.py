@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from helpers import bag
 from rules import EVENT_FIELDS, event_time, fold_query
 
@@ -132,31 +133,54 @@ def test_co_occurrence_brute_force(spark):
         assert got == want
 
 
-def test_recommendations_brute_force(spark):
+def test_co_occurrence_of_equally_large_sessions(spark, monkeypatch):
+    monkeypatch.setattr(products, "SESSION_BLOCK", 7)
+    rows = [
+        tuple({"sid": f"s{s}", "type": "ad", "productId": f"p{p}"}.get(f) for f in EVENT_FIELDS)
+        for s in range(10)
+        for p in range(s, s + 30)
+    ]
+    touched = [set(range(s, s + 30)) for s in range(10)]
+    want = {}
+    for a in range(39):
+        for b in range(a + 1, 39):
+            shared = sum(a in t and b in t for t in touched)
+            if shared >= 5:
+                want[tuple(sorted((f"p{a}", f"p{b}")))] = shared
+    found = products.product_co_occurrence(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    assert {(r["product_a"], r["product_b"]): r["sessions"] for r in found} == want
+    assert len(found) == len(want)
+
+
+@pytest.mark.parametrize(("top_n", "min_sessions"), [(10, 5), (3, 1), (2, 12)])
+def test_recommendations_brute_force(spark, top_n, min_sessions):
     rows = _synthetic(seed=9)
     df = spark.createDataFrame(rows, EVENT_SCHEMA)
     pairs = {
         (r["product_a"], r["product_b"]): r["sessions"]
-        for r in products.product_co_occurrence(routed_events(df)).collect()
+        for r in products.product_co_occurrence(routed_events(df), min_sessions).collect()
     }
     touch = defaultdict(set)
     for r in rows:
         d = dict(zip(EVENT_FIELDS, r))
         if d["type"] not in (None, "") and d["sid"] is not None and d["productId"] not in (None, ""):
             touch[d["sid"]].add(d["productId"])
+    touches = Counter(p for ps in touch.values() for p in ps)
+    popular = sorted(touches, key=lambda p: (-touches[p], p))
     want = {}
     for sid, ps in touch.items():
-        score = Counter()
+        score = {}
         for (a, b), s in pairs.items():
-            if a in ps and b not in ps:
-                score[b] += s
-            if b in ps and a not in ps:
-                score[a] += s
-        best = sorted(score.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
-        for rank, (p, s) in enumerate(best, 1):
-            want[(sid, rank)] = (p, s)
-    got = {(r["sid"], r["rank"]): (r["productId"], r["score"]) for r in products.recommend_products(df).collect()}
-    assert got == want
+            for own, other in ((a, b), (b, a)):
+                if own in ps and other not in ps:
+                    score[other] = min(score.get(other, (0, "")), (-s, own))
+        best = [(p, -s, own) for p, (s, own) in sorted(score.items(), key=lambda kv: (kv[1][0], kv[0]))]
+        best = best or [(p, 0, None) for p in popular if p not in ps]
+        for rank, row in enumerate(best[:top_n], 1):
+            want[(sid, rank)] = row
+    found = products.recommend_products(df, top_n, min_sessions).collect()
+    got = {(r["sid"], r["rank"]): (r["productId"], r["score"], r["because_of"]) for r in found}
+    assert got == want and len(found) == len(want)
 
 
 def test_search_folding_and_top_queries(spark):
