@@ -45,7 +45,7 @@ def read_events_json(
     if schema is None:
         raise ValueError("a schema is required to read events")
     lines = spark.read.options(**{"lineSep": "\n", **options}).text(path)
-    return parse_json_lines(lines.select("value"), schema)
+    return parse_json_lines(lines.select("value"), schema=schema)
 
 
 def append_events(events: DataFrame, path: str, **options: str) -> bool:
