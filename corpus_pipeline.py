@@ -15,6 +15,10 @@ from trailmark.llm.queries import vocabulary
 from trailmark.sources.tables import read_table
 from trailmark.workspace import materialize
 
+#: Texts in a learned language have more of its usual n-grams than this, even with
+#: few documents to learn from; those in a related language have about half.
+LEAST_KNOWN = 0.6
+
 
 def without_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that are more likely toxic than not."""
@@ -24,13 +28,10 @@ def without_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) ->
 
 
 def in_known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without letters, and those whose letters point to none of
-    the known languages more than a blind guess would."""
+    """Drops documents without letters, and those in none of the known languages."""
     model = language.learn_languages(documents)
-    guess = 1.01 / max(2, len(model.languages))
     found = documents.withColumn("_language", language.language_of("text", model))
-    known = (F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.score") > guess)
-    return found.where(known).drop("_language")
+    return found.where(F.col("_language.known") >= LEAST_KNOWN).drop("_language")
 
 
 def without_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from trailmark.llm import (
     chunked_encoding,
     encoding,
@@ -236,6 +237,26 @@ def test_language_of_unseen_words(spark, empty):
     assert language.learn_languages(empty).languages == []
 
 
+def test_only_texts_in_learned_languages_are_kept(spark):
+    rnd = random.Random(2)
+    parts = {"xa": ["ka", "to", "mi", "ne"], "xb": ["sch", "erg", "ung", "ein"]}
+    rows = [
+        (" ".join("".join(rnd.choices(parts[lang], k=rnd.randint(1, 3))) for _ in range(30)), lang)
+        for lang in parts
+        for _ in range(60)
+    ]
+    foreign = [
+        "Вечером жители города собрались на площади, чтобы послушать музыку.",
+        "今天天气很好，我们一起去公园散步，然后回家吃饭。",
+        "Wczoraj wieczorem poszliśmy do kina, żeby obejrzeć nowy film.",
+        "слово",
+        "12 !",
+    ]
+    table = spark.createDataFrame([*rows, *((t, None) for t in foreign)], "text string, lang string")
+    kept = corpus_pipeline.in_known_language(spark, table, "")
+    assert sorted(r.text for r in kept.collect()) == sorted(t for t, _ in rows)
+
+
 def test_toxic_words_are_found_with_their_places(spark, empty):
     rnd = random.Random(6)
     # "grunk..." stands for an insult with changing endings.

@@ -3,7 +3,8 @@
 A word that the training texts hold is scored by its log frequency in each
 language.  An unseen word is scored by its longest known n-grams instead: all of
 five characters, else of four, and so on.  A text's language has the highest
-sum over all its words.
+sum over all its words.  How many of a text's n-grams the model holds tells
+whether the text is in a learned language at all.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from pyspark.sql import functions as F
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 5
+#: Length of the n-grams that tell learned languages from others: nearly all of a
+#: new text's are known in a learned language, less than half in a related one.
+TELLING = 4
+#: Key of the number of such n-grams in a language's training texts.
+ALL = (-1, "")
 #: Labelled documents sampled for training, about, and the most words and
 #: n-grams the model keeps.
 MOST_DOCUMENTS = 20_000
@@ -31,8 +37,9 @@ UNKNOWN = "und"
 
 
 def grams(word: str, n: int) -> list[str]:
-    """The word's n-grams, with a space for each of its ends."""
-    padded = f" {word} "
+    """The word's n-grams, with a space for each of its ends.  A bare end says
+    nothing about the word, so single characters come without them."""
+    padded = f" {word} " if n > 1 else word
     return [padded[i : i + n] for i in range(len(padded) - n + 1)]
 
 
@@ -41,6 +48,12 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], entries: dict[tuple[int, str], list[int]]):
         self.languages = languages
+        asked = entries.pop(ALL, [0] * len(languages))
+        held = [[0] * len(languages)]
+        held += [own for (n, g), own in entries.items() if n == TELLING or (n == 0 and len(g) == 1)]
+        #: The share of a new text's n-grams that is known, by language: n-grams
+        #: met only once in training are as frequent as those never met.
+        self.usual = np.sum(held, axis=0) / np.maximum(asked, 1)
         self.row = {key: i for i, key in enumerate(entries)}
         counts = np.array(list(entries.values()), dtype=np.float64).reshape(len(entries), len(languages))
         kinds = np.array([n for n, _ in entries], dtype=int)
@@ -60,6 +73,17 @@ class LanguageModel:
                 return self.scores[rows].mean(axis=0)
         return np.zeros(len(self.languages))
 
+    def known(self, word: str) -> int:
+        """How many of the word's ``size`` n-grams the model holds."""
+        if (0, word) in self.row:
+            return size(word)
+        return sum((TELLING, gram) in self.row for gram in grams(word, TELLING))
+
+
+def size(word: str) -> int:
+    """The number of the word's telling n-grams; a single letter counts as one."""
+    return max(1, len(word) + 3 - TELLING)
+
 
 def learn_languages(
     documents: DataFrame, most_documents: int = MOST_DOCUMENTS, most_entries: int = MOST_ENTRIES
@@ -110,6 +134,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for n in range(1, LONGEST + 1):
                     for gram in grams(word, n):
                         found[n, gram] += count
+                found[ALL] += count * size(word)
             yield pa.RecordBatch.from_pydict(
                 {
                     "lang": pa.array([lang] * len(found), pa.string()),
@@ -121,24 +146,27 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Rows(dict):
-    """Word to its row in ``scores``, filled in as words turn up."""
+    """Word to its row in ``scores``, filled in as words turn up.  The last two
+    columns hold the number of its known n-grams and of all."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model = model
-        self.scores = np.zeros((KEPT_WORDS, len(model.languages)))
+        self.scores = np.zeros((KEPT_WORDS, len(model.languages) + 2))
 
     def __missing__(self, word: str) -> int:
         row = len(self)
         if row == len(self.scores):  # a single text with very many new words
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        self.scores[row] = self.model.word(word)
+        self.scores[row, :-2] = self.model.word(word)
+        self.scores[row, -2:] = self.model.known(word), size(word)
         self[word] = row
         return row
 
 
 def predict(model: LanguageModel) -> Callable[[pd.Series], pd.DataFrame]:
-    """A function from texts to their language and its probability."""
+    """A function from texts to their language, its probability and how well the
+    model knows the text."""
 
     rows = None
 
@@ -148,25 +176,29 @@ def predict(model: LanguageModel) -> Callable[[pd.Series], pd.DataFrame]:
         for text in texts:
             words = LETTERS.findall(text.lower()) if text else []
             if not words or not model.languages:
-                found.append((UNKNOWN, 0.0))
+                found.append((UNKNOWN, 0.0, 0.0))
                 continue
             if rows is None or len(rows) >= KEPT_WORDS // 2:
                 rows = _Rows(model)
             used = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
-            total = rows.scores[used].sum(axis=0)
-            best = int(total.argmax())
-            found.append((model.languages[best], 1 / np.exp(total - total[best]).sum()))
-        return pd.DataFrame(found, columns=["lang", "score"])
+            *total, held, asked = rows.scores[used].sum(axis=0)
+            best = int(np.argmax(total))
+            score = 1 / np.exp(np.array(total) - total[best]).sum()
+            known = min(1.0, held / asked / max(model.usual[best], 1e-9))
+            found.append((model.languages[best], score, known))
+        return pd.DataFrame(found, columns=["lang", "score", "known"])
 
     return languages
 
 
 def language_of(text: str, model: LanguageModel) -> Column:
-    """``lang`` and ``score`` (0 to 1) of a text column.
+    """``lang``, ``score`` and ``known`` (0 to 1) of a text column.
 
-    A null text and one without letters are ``und`` with score 0.  A text whose
-    letters say nothing about the known languages gets one of them with the
-    score of a blind guess.
+    ``score`` compares the learned languages with each other only.  ``known`` is
+    the share of the text's n-grams that the model holds, against what is usual
+    for a text in ``lang``; it is low for texts in any other language.  A null
+    text and one without letters are ``und`` with 0 for both.
     """
     # Marked so that a filter on the result does not compute it twice.
-    return F.pandas_udf(predict(model), "lang string, score double").asNondeterministic()(text)
+    returned = "lang string, score double, known double"
+    return F.pandas_udf(predict(model), returned).asNondeterministic()(text)
