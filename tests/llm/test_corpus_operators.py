@@ -279,6 +279,25 @@ def test_toxic_words_are_found_with_their_places(spark, empty):
     assert clean.weights == {}
 
 
+def test_toxicity_sample_keeps_the_labels_proportions(spark, monkeypatch):
+    """Every toxic text holds "mild", but so do half as many clean ones."""
+    monkeypatch.setattr(toxicity, "MOST_DOCUMENTS", 200)
+    rnd = random.Random(9)
+    rows = [(i, f"{words(rnd, 12)} grunk mild {words(rnd, 5)}", 1) for i in range(200)]
+    rows += [(i, f"{words(rnd, 17)} {'mild' if i % 20 == 0 else ''}", 0) for i in range(200, 2200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tagger = toxicity.learn_toxicity(table.drop("toxic"), table.drop("text"))
+    assert "grunk" in tagger.weights and "mild" not in tagger.weights
+    scored = table.select("toxic", toxicity.toxicity_of("text", tagger)["score"].alias("score"))
+    assert scored.where("(score >= 0.5) != (toxic = 1)").isEmpty()
+
+
+def test_logistic_counts_weights_as_repeated_points():
+    x, y, weight = np.array([0.0, 1, 2, 3]), np.array([0.0, 1, 0, 1]), np.array([9, 1, 4, 2])
+    repeated = toxicity.logistic(np.repeat(x, weight), np.repeat(y, weight), np.ones(16))
+    assert toxicity.logistic(x, y, weight) == pytest.approx(repeated)
+
+
 def test_marginals_against_all_taggings():
     rnd = np.random.default_rng(1)
     emissions, transitions = rnd.normal(size=7), rnd.normal(size=(2, 2))

@@ -54,12 +54,16 @@ class Tagger:
 
 
 def marginals(
-    emissions: np.ndarray, starts: np.ndarray, transitions: np.ndarray
+    emissions: np.ndarray,
+    starts: np.ndarray,
+    transitions: np.ndarray,
+    counted: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """P(toxic) of every token, and the expected number of each transition.
 
     ``emissions`` holds all sentences in a row; ``starts`` says where each one
-    begins.  Sentences advance together, a token a step.
+    begins.  Sentences advance together, a token a step.  A transition counts as
+    often as ``counted`` says for its second token, or once.
     """
     lengths = np.diff(np.append(starts, len(emissions)))
     order = np.argsort(-lengths, kind="stable")
@@ -83,7 +87,8 @@ def marginals(
     a, b = forward[second - 1], backward[second] + emissions[second]
     joint = np.stack([np.full_like(a, t00), t01 + b, t10 + a, t11 + a + b])
     joint = np.exp(joint - joint.max(axis=0, initial=-1e300))
-    return toxic, (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
+    often = np.ones(len(second)) if counted is None else counted[second]
+    return toxic, (joint / joint.sum(axis=0) @ often).reshape(2, 2)
 
 
 def sentences(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -105,12 +110,20 @@ def sentences(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> Tagger:
     """Learns from ``text`` of the documents that ``labels`` marks (``doc_id``,
     ``toxic`` 0 or 1).  Rows with a null label are left out.  Without any toxic
-    document every score is near 0."""
+    document every score is near 0.
+
+    Of large tables a sample is used that holds more of the rarer label; each text
+    then counts for the documents it stands for, so that scores do not depend on
+    the table's size."""
     marked = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)")
     counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     shares = {t: min(1.0, MOST_DOCUMENTS / n) for t, n in counts.items()}
     if 1 not in shares:
         return Tagger({}, -20.0, np.zeros((2, 2)))
+    # The mean is 1; without sampling every weight is.
+    mean = sum(counts.values()) / sum(n * shares[t] for t, n in counts.items())
+    weights = {t: 1 / share / mean for t, share in shares.items()}
+    weight = F.when(F.col("toxic") == 1, weights[1]).otherwise(weights.get(0, 1.0))
     # At most about 2 x MOST_DOCUMENTS ids, so the join sends them to the texts.
     chosen = marked.sampleBy("toxic", shares, seed=1)
     texts = (
@@ -118,24 +131,28 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> Tagger:
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")  # copies of one text would make its words look telling
         .agg(F.max("toxic").cast("long").alias("toxic"))
+        .withColumn("weight", weight)
         .withColumn("chain", F.pmod(F.xxhash64("text"), F.lit(CHAINS)))
     ).persist()
     try:
-        telling = _telling_features(texts)
+        telling = _telling_features(texts, weights.get(0, 1.0) / weights[1])
         tagger = _train(texts, telling)
         evidence = texts.select(
-            "toxic", F.pandas_udf(_evidence(tagger), "double")("text").alias("x")
+            "toxic", "weight", F.pandas_udf(_evidence(tagger), "double")("text").alias("x")
         ).toArrow()
     finally:
         texts.unpersist()
     tagger.slope, tagger.middle = logistic(
-        evidence["x"].to_numpy(), evidence["toxic"].to_numpy().astype(float)
+        evidence["x"].to_numpy(),
+        evidence["toxic"].to_numpy().astype(float),
+        evidence["weight"].to_numpy(),
     )
     return tagger
 
 
-def _telling_features(texts: DataFrame) -> frozenset[str]:
-    """Features of toxic documents that the others hardly have."""
+def _telling_features(texts: DataFrame, clean_weight: float) -> frozenset[str]:
+    """Features of toxic documents that the others hardly have.  A clean text
+    stands for ``clean_weight`` times as many documents as a toxic one."""
     found = (
         texts.mapInArrow(_document_counts, "feature string, toxic long, clean long")
         .groupBy("feature")
@@ -148,7 +165,9 @@ def _telling_features(texts: DataFrame) -> frozenset[str]:
     gain = F.col("toxic") * F.log(share / min(rate, 0.5))
     # The log-likelihood at which chance alone would yield about one feature.
     least = math.log(max(found.count(), 1))
-    best = found.where((share >= 0.9) & (gain >= least)).orderBy(F.desc("toxic"), "feature")
+    # Chance acts on the texts at hand, the share is that among all documents.
+    true_share = F.col("toxic") / (F.col("toxic") + clean_weight * F.col("clean"))
+    best = found.where((true_share >= 0.9) & (gain >= least)).orderBy(F.desc("toxic"), "feature")
     telling = frozenset(r["feature"] for r in best.limit(MOST_FEATURES).collect())
     found.unpersist()
     return telling
@@ -199,17 +218,18 @@ def _fit(telling: frozenset[str]) -> Callable:
         tags = np.zeros(len(words))
         tags[token] = 1
         tags *= part["toxic"].to_numpy()[owners]
+        counted = part["weight"].to_numpy()[owners]
         after = np.setdiff1d(np.arange(1, len(words)), starts)
         seen = np.zeros((2, 2))
-        np.add.at(seen, (tags[after - 1].astype(int), tags[after].astype(int)), 1)
+        np.add.at(seen, (tags[after - 1].astype(int), tags[after].astype(int)), counted[after])
 
         weights, bias, transitions = np.zeros(len(names)), -3.0, np.zeros((2, 2))
         squares = [np.full(len(names), 1e-6), 1e-6, np.full((2, 2), 1e-6)]
         for _ in range(STEPS):
             emissions = np.full(len(words), bias)
             np.add.at(emissions, token, weights[feature])
-            expected, joint = marginals(emissions, starts, transitions)
-            missing = tags - expected
+            expected, joint = marginals(emissions, starts, transitions, counted)
+            missing = counted * (tags - expected)
             slopes = [
                 np.bincount(feature, missing[token], len(names)) - 0.1 * weights,
                 missing.sum() - 0.1 * bias,
@@ -259,14 +279,15 @@ def _evidence(tagger: Tagger) -> Callable[[pd.Series], pd.Series]:
     return evidence
 
 
-def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of the logistic curve through (x, y), lightly regularised."""
-    weight = 1 / max(len(y), 1)
+def logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and middle of the logistic curve through the weighted points (x, y),
+    lightly regularised."""
+    weight = weight / max(weight.sum(), 1e-9)
     design, fit = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ fit, -30, 30)))
-        slope = weight * design.T @ (y - p) - 1e-3 * fit
-        curve = weight * (design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
+        slope = design.T @ (weight * (y - p)) - 1e-3 * fit
+        curve = (design * (weight * p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
         fit += np.linalg.solve(curve, slope)
     return max(float(fit[0]), 1e-3), float(-fit[1] / max(fit[0], 1e-3))
 
