@@ -220,6 +220,19 @@ def test_shards_are_even_and_keep_copies_together(spark, documents, empty):
     assert shards.balanced_shards(empty, 8).isEmpty()
 
 
+def test_shards_keep_small_groups_whole_beside_a_large_one(spark):
+    copies = [(i, f"pair {i // 2}") for i in range(4000)] + [(i, "often") for i in range(4000, 8000)]
+    copies += [(i, f"single {i}") for i in range(8000, 12000)]
+    table = spark.createDataFrame(copies, "doc_id long, text string")
+    where, sizes = defaultdict(set), defaultdict(int)
+    for r in shards.balanced_shards(table, 8).collect():
+        where[copies[r.doc_id][1]].add(r.shard)
+        sizes[r.shard] += 1
+    assert set(sizes.values()) == {1500}
+    assert len(where.pop("often")) <= 4
+    assert all(len(s) == 1 for s in where.values())
+
+
 def test_language_of_unseen_words(spark, empty):
     rnd = random.Random(2)
     parts = {"xa": ["ka", "to", "mi"], "xb": ["sch", "erg", "ung"]}

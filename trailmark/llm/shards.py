@@ -1,21 +1,28 @@
 """Balanced shards that keep linked documents together.
 
 Documents with the same text are linked.  Every document starts in a shard
-chosen by its id.  Then linked documents move towards the shard where most of
-their group is (label propagation), as far as that shard has room.  Documents
-without links fill up what is left, so that the shards' row counts differ by one
-at most.
+chosen by its id.  Then linked documents move to the shard where most of their
+group is (label propagation; in a group all are linked to each other, so one
+round settles it).  If that shard is full, the whole group moves to the emptiest
+one.  Only a group for which no shard has room is divided, among as few shards
+as possible.  Documents without links fill up what is left, so that the shards'
+row counts differ by one at most.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.llm.numbering import number_rows
 from trailmark.workspace import Scratch, materialize
 
-ROUNDS = 4
+#: Groups larger than this part of a shard are placed one by one, the others in
+#: this many lots for each shard they start from.
+LOTS = 1024
 
 
 def balanced_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
@@ -41,86 +48,100 @@ def balanced_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
             "sized",
         )
         count = rows.count()
-        units = _propagate(scratch, rows, count, shards)
-        moved = units.select("link", "home", F.col("shard").alias("to"))
+        quota = [count // shards + (s < count % shards) for s in range(shards)]
+        draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) / float(1 << 20)
+        to = F.filter("parts", lambda part: part["upto"] > F.col("draw"))
         placed = scratch.table(
-            rows.join(moved, ["link", "home"], "left").select(
+            rows.join(_propagate(scratch, rows, quota), ["link", "home"], "left")
+            .withColumn("draw", draw)
+            .select(
                 "doc_id",
                 "size",
                 "text_crc32",
-                F.col("to").isNotNull().alias("linked"),
-                F.coalesce("to", "home").alias("shard"),
+                F.col("parts").isNotNull().alias("linked"),
+                F.coalesce(F.get(to, F.lit(0))["shard"], "home").alias("shard"),
+                # What leaves an overfull shard last.
+                F.when(F.size("parts") == 1, 0).when(F.size("parts") > 1, 1).otherwise(2).alias("ties"),
             ),
             "placed",
         )
-        return materialize(_level(scratch, placed, count, shards), "shards")
+        return materialize(_level(scratch, placed, count, quota), "shards")
 
 
-def _propagate(scratch: Scratch, rows: DataFrame, count: int, shards: int) -> DataFrame:
-    """``link``, ``home``, ``n``, ``shard``: where each unit of linked documents goes.
+def _propagate(scratch: Scratch, rows: DataFrame, quota: list[int]) -> DataFrame:
+    """``link``, ``home``, ``parts``: where the documents of each group go.
 
-    A unit is the part of a group that started in one shard, so a group has at
-    most ``shards`` units however many documents it holds, and a group larger
-    than a shard can be divided.
+    There is a row for each shard that a group starts from, so that a very large
+    group can be looked up by many tasks.
     """
-    by_home = rows.groupBy("link", "home").agg(F.count("*").alias("n"))
     group = Window.partitionBy("link")
+    most = F.struct("n", F.xxhash64("link", "home"))  # the hash breaks ties
+    alone = F.col("all") > max(quota) // LOTS
     units = scratch.table(
-        by_home.withColumn("all", F.sum("n").over(group))
+        rows.groupBy("link", "home")
+        .agg(F.count("*").alias("n"))
+        .withColumns({"all": F.sum("n").over(group), "favourite": F.max_by("home", most).over(group)})
         .where("all > 1")
-        .select("link", "home", "n", F.col("home").alias("shard")),
+        .withColumn("lot", F.when(alone, F.col("link")).otherwise(F.pmod("link", F.lit(LOTS))))
+        .withColumn("alone", alone),
         "units",
     )
-    room = -(-count // shards)
-    for turn in range(ROUNDS):
-        # The neighbours' favourite shard; a hash of the group breaks ties, so
-        # that small groups spread over all shards.
-        weight = units.groupBy("link", "shard").agg(F.sum("n").alias("weight"))
-        favourite = weight.groupBy("link").agg(
-            F.max_by("shard", F.struct("weight", F.xxhash64("link", "shard"))).alias("target")
-        )
-        wishes = units.join(favourite, "link")
-        staying = F.when(F.col("shard") == F.col("target"), F.col("n")).otherwise(0)
-        load = wishes.groupBy("target").agg(
-            F.sum(staying).alias("staying"), F.sum(F.col("n") - staying).alias("wishing")
-        )
-        # One row per shard: the share of its would-be newcomers that fit beside
-        # those who stay, as the others are about to leave.
-        share = load.select(
-            "target", F.try_divide(room - F.col("staying"), "wishing").alias("share")
-        )
-        draw = F.pmod(F.xxhash64("link", "home", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        fits = (F.col("n") <= room) & (draw < F.coalesce("share", F.lit(0.0)))
-        units = scratch.table(
-            wishes.join(F.broadcast(share), "target").select(
-                "link",
-                "home",
-                "n",
-                F.when((F.col("shard") != F.col("target")) & fits, F.col("target"))
-                .otherwise(F.col("shard"))
-                .alias("shard"),
-            ),
-            "units",
-        )
-    return units
+    key = ["favourite", "alone", "lot"]
+    lots = units.groupBy(*key).agg(F.sum("n").alias("n")).collect()
+    parts = pack([(r["n"], r["favourite"], r["alone"]) for r in lots], quota)
+    part = pa.struct([("upto", pa.float64()), ("shard", pa.int32())])
+    columns = {
+        "favourite": pa.array([r["favourite"] for r in lots], pa.int32()),
+        "alone": pa.array([r["alone"] for r in lots], pa.bool_()),
+        "lot": pa.array([r["lot"] for r in lots], pa.int64()),
+        "parts": pa.array(
+            [[{"upto": upto, "shard": shard} for upto, shard in p] for p in parts], pa.list_(part)
+        ),
+    }
+    found = rows.sparkSession.createDataFrame(pa.table(columns))
+    return units.join(F.broadcast(found), key).select("link", "home", "parts")
+
+
+def pack(lots: list[tuple[int, int, bool]], quota: list[int]) -> list[list[tuple[float, int]]]:
+    """Shards for lots of (rows, favourite shard, whether it is a single group).
+
+    Each lot gets a list of (``upto``, shard), where ``upto`` is the share of its
+    rows in this and the earlier shards.  Larger lots choose first.
+    """
+    free, parts = list(quota), [[] for _ in lots]
+    waiting = [(-n, i) for i, (n, _, _) in enumerate(lots)]
+    heapq.heapify(waiting)
+    while waiting:
+        n, i = heapq.heappop(waiting)
+        n, (rows, favourite, alone) = -n, lots[i]
+        shard = favourite
+        if free[shard] < n:
+            shard = max(range(len(free)), key=free.__getitem__)
+        # What a lot of small groups has too much is left to the levelling.
+        here = min(n, free[shard]) if alone and free[shard] > 0 else n
+        free[shard] -= here
+        before = parts[i][-1][0] if parts[i] else 0.0
+        parts[i].append((before + here / rows if here < n else 1.0, shard))
+        if here < n:
+            heapq.heappush(waiting, (here - n, i))
+    return parts
 
 
-def _level(scratch: Scratch, placed: DataFrame, count: int, shards: int) -> DataFrame:
-    """Moves what exceeds each shard's quota, unlinked documents first."""
+def _level(scratch: Scratch, placed: DataFrame, count: int, quota: list[int]) -> DataFrame:
+    """Moves what exceeds each shard's quota: documents without links first, then
+    those of groups that are divided anyway."""
     order = ["doc_id", "text_crc32", "size"]
-    alone_last = F.when(F.col("linked"), 0).otherwise(1)
     ranked = scratch.table(
-        number_rows(placed, "shard", alone_last, order, count, "slot"), "ranked"
+        number_rows(placed, "shard", F.col("ties"), order, count, "slot"), "ranked"
     )
     held = {r["shard"]: r["n"] for r in ranked.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    quota = [count // shards + (s < count % shards) for s in range(shards)]
     quotas = F.array(*map(F.lit, quota))
     over = F.col("slot") >= F.get(quotas, F.col("shard"))
     spare = scratch.table(ranked.where(over).drop("slot"), "spare")
     spare = number_rows(spare.withColumn("one", F.lit(0)), "one", F.lit(0), order, count, "place")
     # The open places of all shards in a row; each is a range of `place`.
     to, slot, begin = F.lit(None).cast("int"), F.lit(None).cast("long"), 0
-    for s in range(shards):
+    for s in range(len(quota)):
         free = quota[s] - held.get(s, 0)
         if free > 0:
             here = (F.col("place") >= begin) & (F.col("place") < begin + free)
