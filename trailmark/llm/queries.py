@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailmark.llm import centroids as centroid_clusters
 from trailmark.llm import (
     chunked_encoding,
     exact_copies,
@@ -16,7 +18,9 @@ from trailmark.llm import (
     shards,
     token_files,
     toxicity,
+    vector_codes,
     vector_search,
+    word_pieces,
 )
 from trailmark.sources.tables import read_table
 from trailmark.workspace import new_dir
@@ -124,3 +128,48 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
         "found.spans",
     )
+
+
+def pieced_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    encoded = word_pieces.encode_and_decode(
+        read_table(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model")
+    )
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components, with how tight each one is."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector")
+    )
+    found, centroids = centroid_clusters.cluster_vectors(vectors, clusters=8, rounds=10, width=64, seed=3)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    # At most eight rows.
+    sums = (
+        found.groupBy("cluster")
+        .agg(F.sum("distance").alias("cluster_inertia"))
+        .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+        .withColumn("centroid_sha256", F.element_at(F.lit(digests or [""]), F.col("cluster") + 1))
+    )
+    return found.join(F.broadcast(sums), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def vector_codes_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes for all vectors, with the error they make per vector and label."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label"
+    )
+    found, books = vector_codes.compress_vectors(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
