@@ -18,30 +18,31 @@ MOST_BUCKETS = 100_000
 
 
 class BlockTables:
-    """The tables of one job, under the shared folder, deleted at the end of the
-    ``with`` block."""
+    """The tables of one job, under the shared folder.  They are deleted at the end of
+    a ``with`` block, or else when the process ends."""
 
     def __init__(self, spark: SparkSession, buckets: int):
         self.spark = spark
         self.buckets = max(1, min(buckets, MOST_BUCKETS))
-        self.tables: list[tuple[str, str]] = []
+        self.paths: list[str] = []
 
     def keep(self, blocks: DataFrame, name: str) -> DataFrame:
         """Writes ``blocks`` once, without a shuffle, and reads them back."""
         path, table = new_dir(self.spark, name), f"trailmark_{uuid.uuid4().hex}"
-        self.tables.append((table, path))
+        self.paths.append(path)
         blocks.write.bucketBy(self.buckets, "block").option("path", path).saveAsTable(table, format="parquet")
-        return self.spark.table(table)
+        kept = self.spark.table(table)
+        # The name was only needed to learn of the buckets; this leaves the files.
+        self.spark.sql(f"DROP TABLE {table}")
+        return kept
 
     def drop(self, at: int) -> None:
         """Deletes the table kept at this place, for loops that replace one."""
-        table, path = self.tables.pop(at)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        remove(path)
+        remove(self.paths.pop(at))
 
     def __enter__(self) -> BlockTables:
         return self
 
     def __exit__(self, *_: object) -> None:
-        while self.tables:
+        while self.paths:
             self.drop(-1)

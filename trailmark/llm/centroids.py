@@ -150,7 +150,7 @@ def cluster_vectors(
             assigned = with_state(blocks, state).mapInArrow(_assign(layout, Neighbours(centroids, before)), STATE)
             state = tables.keep(assigned, "assigned")
             before, centroids = centroids, means(state, centroids)
-            if len(tables.tables) > 2:
+            if len(tables.paths) > 2:
                 tables.drop(1)
         found = with_state(blocks, state).mapInArrow(
             _distances(layout, Neighbours(centroids, before)), "id long, cluster int, distance long"

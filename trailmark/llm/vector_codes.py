@@ -108,7 +108,7 @@ def compress_vectors(
             rows = with_state(blocks, state).mapInArrow(_assign(layout, books), f"block long, codes binary, {SUMS}")
             state = tables.keep(rows, "codes")
             books = means(state, books.reshape(-1, books.shape[2])).reshape(books.shape)
-            if len(tables.tables) > 2:
+            if len(tables.paths) > 2:
                 tables.drop(1)
         schema = StructType([f for f in vectors.schema.fields if f.name != "vector"])
         schema = schema.add("code", StringType()).add("error", LongType())

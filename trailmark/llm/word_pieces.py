@@ -25,7 +25,6 @@ from sentencepiece import SentencePieceProcessor
 
 from trailmark.llm.block_tables import BlockTables
 from trailmark.llm.encoding import IDS
-from trailmark.workspace import materialize
 
 MARKER = "▁"
 #: Characters of text after which a block is closed.
@@ -102,27 +101,26 @@ def encode_and_decode(documents: DataFrame, model: str) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = characters // PART_CHARACTERS + 1
-    with BlockTables(spark, characters // BLOCK_CHARACTERS + 1) as tables:
-        blocks = tables.keep(
-            documents.mapInArrow(
-                _blocks(parts),
-                "block long, doc_ids array<long>, ends array<int>, places binary, words array<binary>",
-            ),
-            "marked-words",
-        )
-        pieces = (
-            blocks.select("block", F.posexplode("words").alias("part", "words"))
-            .where(F.col("words").isNotNull())
-            .groupBy("part")
-            .applyInArrow(_segment(model), "block long, part int, ids binary, lengths binary")
-        )
-        encoded = (
-            blocks.select("block", "doc_ids", "ends", "places")
-            .groupBy("block")
-            .cogroup(pieces.groupBy("block"))
-            .applyInArrow(_together(model), "doc_id long, ids binary, decoded string")
-        )
-        return materialize(encoded, "pieces")
+    tables = BlockTables(spark, characters // BLOCK_CHARACTERS + 1)
+    blocks = tables.keep(
+        documents.mapInArrow(
+            _blocks(parts),
+            "block long, doc_ids array<long>, ends array<int>, places binary, words array<binary>",
+        ),
+        "marked-words",
+    )
+    pieces = (
+        blocks.select("block", F.posexplode("words").alias("part", "words"))
+        .where(F.col("words").isNotNull())
+        .groupBy("part")
+        .applyInArrow(_segment(model), "block long, part int, ids binary, lengths binary")
+    )
+    return (
+        blocks.select("block", "doc_ids", "ends", "places")
+        .groupBy("block")
+        .cogroup(pieces.groupBy("block"))
+        .applyInArrow(_together(model), "doc_id long, ids binary, decoded string")
+    )
 
 
 def _blocks(parts: int) -> Callable:
