@@ -28,7 +28,7 @@ from trailmark.llm.encoding import IDS
 
 MARKER = "▁"
 #: Characters of text after which a block is closed.
-BLOCK_CHARACTERS = 32 << 20
+BLOCK_CHARACTERS = 16 << 20
 #: Characters of text for each part of the distinct words.
 PART_CHARACTERS = 48 << 20
 #: Documents that a task puts together at a time.
@@ -101,7 +101,8 @@ def encode_and_decode(documents: DataFrame, model: str) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = characters // PART_CHARACTERS + 1
-    tables = BlockTables(spark, characters // BLOCK_CHARACTERS + 1)
+    # With several buckets for each block, few tasks get more than one.
+    tables = BlockTables(spark, 4 * characters // BLOCK_CHARACTERS + 1)
     blocks = tables.keep(
         documents.mapInArrow(
             _blocks(parts),
