@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -29,7 +29,9 @@ MARKS = re.compile("[!-/:-@\\[-`{-~¡«»¿–—‘’“”„…€]+")
 DIGIT = re.compile("[0-9]")
 
 WORDS_OR_MARKS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-TWO_SPACES = re.compile(r"\s\s")
+SPACES = re.compile(r"\s\s+")
+#: The merge loop's pattern runs out of stack on much longer white space.
+LONG_SPACE = 100_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -40,14 +42,26 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _vocabulary(path: str) -> tuple[Tokenizer, dict[str, int], set[str]]:
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    library = Tokenizer.from_file(path)
-    library.no_truncation()
-    library.no_padding()
-    special = {token["content"] for token in spec["added_tokens"]}
-    return library, spec["model"]["vocab"], special
+class _Vocabulary:
+    """A vocabulary file.  Most texts need no ``library``, so it is loaded for the
+    first one that does."""
+
+    def __init__(self, path: str):
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.ids: dict[str, int] = spec["model"]["vocab"]
+        self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        library = Tokenizer.from_file(self.path)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=IDS)
 
 
 class WordEncoder:
@@ -58,13 +72,14 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        self.library, vocabulary, special = _vocabulary(path)
+        self.whole = _Vocabulary(path)
         letters, ranks = byte_letters(), {}
-        self.strings = [""] * self.library.get_vocab_size(with_added_tokens=True)
-        for token, i in self.library.get_vocab(with_added_tokens=True).items():
+        tokens = self.whole.ids | self.whole.added
+        self.strings = [""] * (max(tokens.values()) + 1)
+        for token, i in tokens.items():
             self.strings[i] = token
-        for token, i in vocabulary.items():
-            if token in special:
+        for token, i in self.whole.ids.items():
+            if token in self.whole.added:
                 continue
             ends = token.endswith("</w>") and token != "</w>"
             stem = token[: -len("</w>")] if ends else token
@@ -75,8 +90,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         if "<|" in text or UNUSUAL.search(text):
-            ids = self.library.encode(text, add_special_tokens=False).ids
-            return np.array(ids, dtype=IDS)
+            return self.whole.encode(text)
         text = text.lower().replace("\n", " ").replace("\t", " ").replace("\r", " ")
         if ENDING.search(text):
             text = APART.sub(r" \g<0> ", text)
@@ -94,12 +108,12 @@ class ByteEncoder:
     """Byte-level BPE; a space belongs to the word after it."""
 
     def __init__(self, path: str):
-        self.library, vocabulary, self.special = _vocabulary(path)
+        self.whole = _Vocabulary(path)
         letters = byte_letters()
         ranks = {
             bytes(letters[c] for c in token): i
-            for token, i in vocabulary.items()
-            if token not in self.special
+            for token, i in self.whole.ids.items()
+            if token not in self.whole.added
         }
         self.merges, self.merges_plain = (
             tiktoken.Encoding(
@@ -109,13 +123,15 @@ class ByteEncoder:
         )
 
     def encode(self, text: str) -> np.ndarray:
-        if "<|" in text and any(token in text for token in self.special):
-            ids = self.library.encode(text, add_special_tokens=False).ids
-            return np.array(ids, dtype=IDS)
-        # Without a run of spaces the look-ahead cannot matter, and the
-        # pattern without it is matched much faster.
-        merges = self.merges if TWO_SPACES.search(text) else self.merges_plain
-        return merges.encode_to_numpy(text)
+        if "<|" in text and any(token in text for token in self.whole.added):
+            return self.whole.encode(text)
+        if not SPACES.search(text):
+            # The look-ahead cannot matter, and the pattern without it is matched
+            # much faster.
+            return self.merges_plain.encode_to_numpy(text)
+        if len(text) > LONG_SPACE and any(len(run) > LONG_SPACE for run in SPACES.findall(text)):
+            return self.whole.encode(text)
+        return self.merges.encode_to_numpy(text)
 
 
 @lru_cache(maxsize=2)

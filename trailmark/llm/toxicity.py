@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,15 +28,17 @@ SENTENCE_ENDS = frozenset(".!?\n")
 BEGINNINGS = (4, 5, 6)
 #: Labelled documents to learn from, at most about so many of either label.
 MOST_DOCUMENTS = 6_000
-MOST_FEATURES = 50_000
 #: Chains trained apart and averaged, however many partitions the session uses.
 CHAINS = 4
 STEPS = 60
 KEPT_WORDS = 300_000
+#: Texts whose words are in memory at a time.
+SLICE = 256
 
 
 def features(word: str) -> list[str]:
-    """The word, and its beginnings marked with a hyphen."""
+    """The word in lower case, and its beginnings marked with a hyphen."""
+    word = word.lower()
     return [word, *(f"{word[:n]}-" for n in BEGINNINGS if len(word) >= n)]
 
 
@@ -96,7 +99,7 @@ def sentences(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     words: list[str] = []
     starts, owners = [0], []
     for i, text in enumerate(texts):
-        for token in TOKEN.findall(text.lower()):
+        for token in TOKEN.findall(text):
             if token in SENTENCE_ENDS:
                 starts.append(len(words))
             else:
@@ -167,8 +170,8 @@ def _telling_features(texts: DataFrame, clean_weight: float) -> frozenset[str]:
     least = math.log(max(found.count(), 1))
     # Chance acts on the texts at hand, the share is that among all documents.
     true_share = F.col("toxic") / (F.col("toxic") + clean_weight * F.col("clean"))
-    best = found.where((true_share >= 0.9) & (gain >= least)).orderBy(F.desc("toxic"), "feature")
-    telling = frozenset(r["feature"] for r in best.limit(MOST_FEATURES).collect())
+    # No more than the bounded sample's toxic texts can tell apart.
+    telling = frozenset(r["feature"] for r in found.where((true_share >= 0.9) & (gain >= least)).collect())
     found.unpersist()
     return telling
 
@@ -177,7 +180,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         counts = Counter(), Counter()
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-            counts[toxic].update({f for w in set(TOKEN.findall(text.lower())) for f in features(w)})
+            counts[toxic].update({f for w in set(TOKEN.findall(text)) for f in features(w)})
         # A feature without toxic documents cannot be telling.
         found = list(counts[1])
         yield pa.RecordBatch.from_pydict(
@@ -202,43 +205,94 @@ def _train(texts: DataFrame, telling: frozenset[str]) -> Tagger:
     return Tagger(weights, bias, transitions)
 
 
-def _fit(telling: frozenset[str]) -> Callable:
-    """Gradient ascent on the likelihood of the derived token labels."""
+@dataclass
+class Sentences:
+    """Tagged sentences to learn from, one after the other."""
+
+    tags: np.ndarray  # of every token: 1 is toxic
+    counted: np.ndarray  # how many times every token counts
+    starts: np.ndarray
+    token: np.ndarray  # pairs of a token and a telling feature that it has
+    feature: np.ndarray
+
 
+def tagged_sentences(
+    texts: list[str], toxic: np.ndarray, weight: np.ndarray, telling: dict[str, int]
+) -> Sentences:
+    """The texts' sentences; tokens of toxic texts with a telling feature are toxic.
+
+    Sentences without any telling feature differ in length only, whatever the weights
+    are.  One of each length stands for all, so most words need no memory.
+    """
+    own: dict[str, list[int]] = {}
+    plain: Counter[int] = Counter()
+    lengths, counted, tags, found = [], [], [], []
+    for at in range(0, len(texts), SLICE):
+        words, starts, owners = sentences(texts[at : at + SLICE])
+        for word in set(words).difference(own):
+            own[word] = [telling[f] for f in features(word) if f in telling]
+        for first, end in zip(starts.tolist(), [*starts[1:].tolist(), len(words)], strict=True):
+            text = at + owners[first]
+            told = [own[w] for w in words[first:end]]
+            if not any(told):
+                plain[end - first] += weight[text]
+                continue
+            lengths.append(end - first)
+            counted.append(weight[text])
+            tags += [bool(t) * toxic[text] for t in told]
+            found += told
+    each = np.array([*lengths, *plain], dtype=int)
+    size = int(each.sum())
+    ends = np.cumsum(each)
+    all_tags = np.zeros(size)
+    all_tags[: len(tags)] = tags
+    return Sentences(
+        all_tags,
+        np.repeat([*counted, *plain.values()], each),
+        ends - each,
+        np.repeat(np.arange(len(found)), list(map(len, found))),
+        np.fromiter(chain.from_iterable(found), int),
+    )
+
+
+def fit_chain(known: Sentences, count: int) -> tuple[np.ndarray, float, np.ndarray]:
+    """Weights of ``count`` features, bias and transitions, by gradient ascent on the
+    likelihood of the tags."""
+    tags, counted, token, feature = known.tags, known.counted, known.token, known.feature
+    after = np.setdiff1d(np.arange(1, len(tags)), known.starts)
+    seen = np.zeros((2, 2))
+    np.add.at(seen, (tags[after - 1].astype(int), tags[after].astype(int)), counted[after])
+    weights, bias, transitions = np.zeros(count), -3.0, np.zeros((2, 2))
+    squares = [np.full(count, 1e-6), 1e-6, np.full((2, 2), 1e-6)]
+    for _ in range(STEPS):
+        emissions = np.full(len(tags), bias)
+        np.add.at(emissions, token, weights[feature])
+        expected, joint = marginals(emissions, known.starts, transitions, counted)
+        missing = counted * (tags - expected)
+        slopes = [
+            np.bincount(feature, missing[token], count) - 0.1 * weights,
+            missing.sum() - 0.1 * bias,
+            seen - joint - 0.1 * transitions,
+        ]
+        squares = [s + g * g for s, g in zip(squares, slopes, strict=True)]
+        steps = [0.5 * g / np.sqrt(s) for g, s in zip(slopes, squares, strict=True)]
+        weights, bias, transitions = weights + steps[0], bias + steps[1], transitions + steps[2]
+    return weights, float(bias), transitions
+
+
+def _fit(telling: frozenset[str]) -> Callable:
     def fit(part: pa.Table) -> pa.Table:
-        words, starts, owners = sentences(part["text"].to_pylist())
-        if not words:
+        names = sorted(telling)
+        known = tagged_sentences(
+            part["text"].to_pylist(),
+            part["toxic"].to_numpy(),
+            part["weight"].to_numpy(),
+            {f: i for i, f in enumerate(names)},
+        )
+        if not len(known.tags):
             return pa.table({"feature": pa.array([], pa.string()), "weight": pa.array([], pa.float64())})
-        met = {w: [f for f in features(w) if f in telling] for w in set(words)}
-        names = sorted({f for found in met.values() for f in found})
-        place = {f: i for i, f in enumerate(names)}
-        own: dict[str, list[int]] = {w: [place[f] for f in found] for w, found in met.items()}
-        token = np.array([t for t, w in enumerate(words) for _ in own[w]], dtype=int)
-        feature = np.array([f for w in words for f in own[w]], dtype=int)
-        tags = np.zeros(len(words))
-        tags[token] = 1
-        tags *= part["toxic"].to_numpy()[owners]
-        counted = part["weight"].to_numpy()[owners]
-        after = np.setdiff1d(np.arange(1, len(words)), starts)
-        seen = np.zeros((2, 2))
-        np.add.at(seen, (tags[after - 1].astype(int), tags[after].astype(int)), counted[after])
-
-        weights, bias, transitions = np.zeros(len(names)), -3.0, np.zeros((2, 2))
-        squares = [np.full(len(names), 1e-6), 1e-6, np.full((2, 2), 1e-6)]
-        for _ in range(STEPS):
-            emissions = np.full(len(words), bias)
-            np.add.at(emissions, token, weights[feature])
-            expected, joint = marginals(emissions, starts, transitions, counted)
-            missing = counted * (tags - expected)
-            slopes = [
-                np.bincount(feature, missing[token], len(names)) - 0.1 * weights,
-                missing.sum() - 0.1 * bias,
-                seen - joint - 0.1 * transitions,
-            ]
-            squares = [s + g * g for s, g in zip(squares, slopes, strict=True)]
-            steps = [0.5 * g / np.sqrt(s) for g, s in zip(slopes, squares, strict=True)]
-            weights, bias, transitions = weights + steps[0], bias + steps[1], transitions + steps[2]
-        fitted = dict(zip(names, weights.tolist(), strict=True)) | {" bias": float(bias)}
+        weights, bias, transitions = fit_chain(known, len(names))
+        fitted = {names[i]: float(weights[i]) for i in np.unique(known.feature)} | {" bias": bias}
         fitted |= {f" {i}{j}": float(transitions[i, j]) for i in (0, 1) for j in (0, 1)}
         return pa.table(
             {"feature": pa.array(fitted, pa.string()), "weight": pa.array(fitted.values(), pa.float64())}
@@ -273,8 +327,11 @@ def _sum_evidence(toxic: np.ndarray, owners: np.ndarray, count: int) -> np.ndarr
 
 def _evidence(tagger: Tagger) -> Callable[[pd.Series], pd.Series]:
     def evidence(texts: pd.Series) -> pd.Series:
-        toxic, owners = tag(tagger, texts.tolist(), _Emissions(tagger))
-        return pd.Series(_sum_evidence(toxic, owners, len(texts)))
+        found, known = [np.zeros(0)], _Emissions(tagger)
+        for at in range(0, len(texts), SLICE):
+            part = texts.iloc[at : at + SLICE].tolist()
+            found.append(_sum_evidence(*tag(tagger, part, known), len(part)))
+        return pd.Series(np.concatenate(found))
 
     return evidence
 
@@ -298,10 +355,10 @@ def score_texts(tagger: Tagger) -> Callable[[pd.Series], pd.DataFrame]:
     def score(texts: pd.Series) -> pd.DataFrame:
         nonlocal known
         scores, spans = [], []
-        for at in range(0, len(texts), 512):  # bounds the memory of a batch's words
+        for at in range(0, len(texts), SLICE):  # bounds the memory of a batch's words
             if known is None or len(known) > KEPT_WORDS:
                 known = _Emissions(tagger)
-            part = [text or "" for text in texts.iloc[at : at + 512]]
+            part = [text or "" for text in texts.iloc[at : at + SLICE]]
             toxic, owners = tag(tagger, part, known)
             x = tagger.slope * (_sum_evidence(toxic, owners, len(part)) - tagger.middle)
             scores.append(1 / (1 + np.exp(-np.clip(x, -500, 500))))
