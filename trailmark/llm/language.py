@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -26,10 +26,10 @@ LONGEST = 5
 TELLING = 4
 #: Key of the number of such n-grams in a language's training texts.
 ALL = (-1, "")
-#: Labelled documents sampled for training, about, and the most words and
-#: n-grams the model keeps.
-MOST_DOCUMENTS = 20_000
-MOST_ENTRIES = 200_000
+#: Labelled documents of each language sampled for training, about, and the most
+#: words and n-grams of each that the model keeps.
+MOST_DOCUMENTS = 5_000
+MOST_ENTRIES = 100_000
 #: Word scores a task remembers.
 KEPT_WORDS = 300_000
 
@@ -93,21 +93,24 @@ def learn_languages(
     Without such rows the model knows no language and calls every text ``und``.
     """
     labelled = documents.select("text", "lang").where("text is not null and lang is not null")
-    share = min(1.0, most_documents / max(1, labelled.count()))
-    counts = (
-        labelled.sample(fraction=share, seed=1)
+    rows = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    most_frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "n", "gram")
+    counted = (
+        labelled.sampleBy("lang", {lang: min(1.0, most_documents / n) for lang, n in rows.items()}, seed=1)
         .mapInArrow(_count, "lang string, n int, gram string, count long")
         .groupBy("n", "gram", "lang")
         .agg(F.sum("count").alias("count"))
-        .groupBy("n", "gram")
+    )
+    # A language keeps its own entries, however large the others are.
+    kept = counted.withColumn("rank", F.row_number().over(most_frequent)).where(F.col("rank") <= most_entries)
+    counts = (
+        kept.groupBy("n", "gram")
         .agg(
             F.sum("count").alias("all"),
             F.collect_list("lang").alias("langs"),
             F.collect_list("count").alias("counts"),
         )
         .where("all > 1")
-        .orderBy(F.desc("all"), "n", "gram")
-        .limit(most_entries)
         .select("n", "gram", "langs", "counts")
         .toArrow()
         .to_pydict()
@@ -175,7 +178,8 @@ def predict(model: LanguageModel) -> Callable[[pd.Series], pd.DataFrame]:
         found = []
         for text in texts:
             words = LETTERS.findall(text.lower()) if text else []
-            if not words or not model.languages:
+            # Signs such as one half count as letters in the pattern.
+            if not model.languages or not any(c.isalpha() for word in words for c in word):
                 found.append((UNKNOWN, 0.0, 0.0))
                 continue
             if rows is None or len(rows) >= KEPT_WORDS // 2:

@@ -156,11 +156,11 @@ def drop_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     dropped = materialize(dropped.distinct(), "near-copies")
     size = words_for(dropped.count())
     bits = materialize(bloom_filter(dropped, "doc_id", size), "filter")
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
     # Only what the filter lets through is shuffled and looked up.
-    marked = mark_possible(documents, F.col("doc_id"), bits, size, "_possible")
-    certain = marked.where("not _possible").drop("_possible")
-    looked_up = marked.where("_possible").drop("_possible").join(dropped, "doc_id", "left_anti")
-    return certain.unionByName(looked_up.select(*(f"`{c}`" for c in documents.columns)))
+    marked = mark_possible(rows, F.col("doc_id"), bits, size, "possible")
+    looked_up = marked.where("possible").join(dropped, "doc_id", "left_anti")
+    return marked.where("not possible").select("row.*").unionByName(looked_up.select("row.*"))
 
 
 def _sketch(words: int, rows: int) -> Callable:

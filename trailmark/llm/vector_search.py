@@ -24,8 +24,6 @@ QUERY_ROWS = 256
 #: Vectors sampled to order the others by; their scores also give every query
 #: a first lower limit for its k-th best.
 PIVOTS = 256
-#: Components are clamped to this, so that scores fit 64 bits.
-MOST = 1 << 26
 
 
 def quantized(vector: str, scale: int = 256) -> Column:
@@ -35,8 +33,7 @@ def quantized(vector: str, scale: int = 256) -> Column:
     usable = F.forall(
         vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False))
     )
-    bounded = F.transform(whole, lambda x: F.greatest(F.least(x, F.lit(MOST)), F.lit(-MOST)))
-    return F.when(usable, bounded)
+    return F.when(usable, whole)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -47,13 +44,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     is null take no part.  A query is not compared with rows of its own id.
     Ties go to the smaller id.  A vector shorter than another counts as ending
     in zeros.  Of repeated query ids one is used.  Other columns are ignored.
+    Vectors so long that a score might not fit 64 bits raise an error.
     """
     usable = "id is not null and vector is not null"
     vectors = vectors.select("id", "vector").where(usable)
     queries = queries.select("id", "vector").where(usable).dropDuplicates(["id"])
-    width, rows = vectors.agg(F.max(F.size("vector")), F.count("*")).first()
-    asked = queries.agg(F.max(F.size("vector"))).first()[0]
+    # One less than the size of a negative component, which always fits.
+    largest = F.max(F.greatest(F.array_max("vector"), -1 - F.array_min("vector")))
+    width, most, rows = vectors.agg(F.max(F.size("vector")), largest, F.count("*")).first()
+    asked, most_asked = queries.agg(F.max(F.size("vector")), largest).first()
     width = max(1, width or 0, asked or 0)
+    if width * ((most or 0) + 1) * ((most_asked or 0) + 1) >= 2**63:
+        raise ValueError("the vectors' inner products might not fit 64 bits")
     pivots = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     pivot_ids = np.array([p.id for p in pivots], dtype=np.int64)
     pivot_rows = _matrix([p.vector for p in pivots], width)
@@ -84,7 +86,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _matrix(vectors: list[list[int]], width: int) -> np.ndarray:
-    rows = np.zeros((len(vectors), width), dtype=np.int32)
+    rows = np.zeros((len(vectors), width), dtype=np.int64)
     for row, vector in zip(rows, vectors, strict=True):
         row[: len(vector)] = vector
     return rows
@@ -150,9 +152,9 @@ def _search(pivot_ids: np.ndarray, pivots: np.ndarray, width: int, k: int) -> Ca
                     np.frombuffer(batch[name][i].as_buffer(), dtype=kind)
                     for name, kind in (
                         ("ids", np.int64),
-                        ("rows", np.int32),
+                        ("rows", np.int64),
                         ("query_ids", np.int64),
-                        ("query_rows", np.int32),
+                        ("query_rows", np.int64),
                     )
                 )
                 queries = queries.reshape(-1, width)
