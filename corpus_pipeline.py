@@ -7,7 +7,7 @@ the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.llm import exact_copies, language, near_copies, packing, toxicity
@@ -20,18 +20,22 @@ from trailmark.workspace import materialize
 LEAST_KNOWN = 0.6
 
 
+def _where(documents: DataFrame, found: Column, condition: Column) -> DataFrame:
+    """The documents for which ``condition`` on ``found`` is true, whatever their
+    columns are called."""
+    return documents.select(F.struct("*").alias("row"), found.alias("found")).where(condition).select("row.*")
+
+
 def without_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that are more likely toxic than not."""
     tagger = toxicity.learn_toxicity(documents, read_table(spark, tables_dir, "labels"))
-    scored = documents.withColumn("_toxicity", toxicity.toxicity_of("text", tagger))
-    return scored.where(F.col("_toxicity.score") < 0.5).drop("_toxicity")
+    return _where(documents, toxicity.toxicity_of("text", tagger), F.col("found.score") < 0.5)
 
 
 def in_known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without letters, and those in none of the known languages."""
     model = language.learn_languages(documents)
-    found = documents.withColumn("_language", language.language_of("text", model))
-    return found.where(F.col("_language.known") >= LEAST_KNOWN).drop("_language")
+    return _where(documents, language.language_of("text", model), F.col("found.known") >= LEAST_KNOWN)
 
 
 def without_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
