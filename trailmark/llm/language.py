@@ -29,9 +29,9 @@ ALL = (-1, "")
 #: Labelled documents of each language sampled for training, about, and the most
 #: words and n-grams of each that the model keeps.
 MOST_DOCUMENTS = 5_000
-MOST_ENTRIES = 100_000
+MOST_ENTRIES = 50_000
 #: Word scores a task remembers.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 
 UNKNOWN = "und"
 

@@ -32,6 +32,10 @@ PIECES_DDL = (
 )
 
 
+#: Documents whose ids are in memory at a time.
+SLICE = 2048
+
+
 class BestFit:
     """Online best fit over a bounded number of open sequences.
 
@@ -100,7 +104,8 @@ def _pack(vocabulary: str, end_id: int, capacity: int, open_sequences: int) -> C
         end = np.array([end_id], dtype=IDS)
         bins = BestFit(capacity, open_sequences)
         sequences_from = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        slices = (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE))
+        for batch in slices:
             rows = []
             for doc_id, text in zip(
                 batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True
@@ -109,7 +114,7 @@ def _pack(vocabulary: str, end_id: int, capacity: int, open_sequences: int) -> C
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     rows.append((doc_id, piece, a, b - a, ids[a:b].tobytes()))
-            # Within a batch, long pieces first: short ones then fill the gaps.
+            # Within a slice, long pieces first: short ones then fill the gaps.
             places = [(0, 0)] * len(rows)
             for i in sorted(range(len(rows)), key=lambda i: -rows[i][3]):
                 sequence, offset = bins.place(rows[i][3])
