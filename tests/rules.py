@@ -63,19 +63,28 @@ def decode_payload(value: bytes | None, coerce_numbers: bool = False) -> dict:
     except UnicodeDecodeError:
         return empty
     try:
-        pairs = json.loads(
-            text,
-            parse_constant=_reject_constant,
-            parse_float=lambda s: ("num", s),
-            parse_int=lambda s: ("num", s),
-            object_pairs_hook=lambda kv: ("obj", kv),
-        )
-    except (ValueError, _NotJson):
+        pairs = _marked_json(text)
+    except ValueError:
         return empty
     if not (isinstance(pairs, tuple) and pairs[0] == "obj"):
         return empty
-    out = dict(empty)
-    for name, v in pairs[1]:
+    return _event(pairs[1], coerce_numbers)
+
+
+def _marked_json(text: str):
+    """Strict parse that keeps numbers as written and repeated keys."""
+    return json.loads(
+        text,
+        parse_constant=_reject_constant,
+        parse_float=lambda s: ("num", s),
+        parse_int=lambda s: ("num", s),
+        object_pairs_hook=lambda kv: ("obj", kv),
+    )
+
+
+def _event(pairs: list, coerce_numbers: bool = False) -> dict:
+    out = dict.fromkeys(EVENT_FIELDS)
+    for name, v in pairs:
         if name not in out:
             continue
         if name in FLOATS:
@@ -96,7 +105,7 @@ def decode_payload(value: bytes | None, coerce_numbers: bool = False) -> dict:
             out[name] = "true" if v else "false"
         else:
             # Objects and arrays under a text field give their compact JSON text.
-            out[name] = json.dumps(_plain(v), separators=(",", ":"), ensure_ascii=False)
+            out[name] = _json_text(v)
     return out
 
 
@@ -104,17 +113,15 @@ def _is_number(v) -> bool:
     return isinstance(v, tuple) and v[0] == "num"
 
 
-def _plain(v):
-    """Undo the markers of ``decode_payload``'s parse."""
+def _json_text(v) -> str:
+    """Compact JSON text of a value that ``_marked_json`` gave."""
     if _is_number(v):
-        return json.loads(v[1])
-    if isinstance(v, tuple) and v[0] == "obj":
-        return {k: _plain(x) for k, x in v[1]}
+        return v[1]
+    if isinstance(v, tuple):
+        return "{" + ",".join(f"{_json_text(k)}:{_json_text(x)}" for k, x in v[1]) + "}"
     if isinstance(v, list):
-        return [_plain(x) for x in v]
-    if isinstance(v, dict):
-        return {k: _plain(x) for k, x in v.items()}
-    return v
+        return "[" + ",".join(map(_json_text, v)) + "]"
+    return json.dumps(v, ensure_ascii=False)
 
 
 def payload_kind(value: bytes | None) -> str:
@@ -206,9 +213,9 @@ def json_line_events(line: str) -> list[dict]:
     if line.strip() == "":
         return []
     try:
-        obj = parse_json(line)
-    except (ValueError, _NotJson):
+        found = _marked_json(line)
+    except ValueError:
         return [decode_payload(b"x")]
-    if isinstance(obj, list):
-        return [decode_payload(json.dumps(e).encode()) for e in obj]
+    if isinstance(found, list):
+        return [_event(e[1]) for e in found if isinstance(e, tuple) and e[0] == "obj"]
     return [decode_payload(line.encode("utf-8"))]

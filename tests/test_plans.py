@@ -21,7 +21,8 @@ def _landed(spark, odd):
 def test_decoding_runs_no_python_and_parses_once(spark, odd):
     plan = _plan(codec.decode_events(spark.read.parquet(f"{odd}/messages.parquet")))
     assert not re.search(r"PythonUDF|EvalPython", plan)
-    assert plan.count("from_json(") == 1
+    # Only payloads with numbers that Spark would rewrite are parsed again.
+    assert plan.count("from_json(") == 2 and re.search(r"CASE WHEN RLIKE\(concat_ws.*from_json", plan)
     assert "Exchange" not in plan
 
 

@@ -4,11 +4,11 @@ splits the input exactly."""
 from __future__ import annotations
 
 from helpers import bag, rows_of
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
-from rules import EVENT_FIELDS, f32
+from rules import EVENT_FIELDS, f32, json_line_events
 
-from trailmark.operators import codec, events
+from trailmark.operators import codec, events, raw_files
 from trailmark.schema import EVENT_SCHEMA
 
 text = st.one_of(st.none(), st.text(max_size=12), st.sampled_from(["", " ", "search", "Search", "ad ", "../x", "007"]))
@@ -16,7 +16,12 @@ coordinate = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=Fals
 event = st.tuples(*[coordinate if f in ("latitude", "longitude") else text for f in EVENT_FIELDS])
 # Fixed examples, so that every run checks the same cases.
 slow = settings(
-    max_examples=8, deadline=None, suppress_health_check=list(HealthCheck), derandomize=True, database=None
+    max_examples=8,
+    deadline=None,
+    suppress_health_check=list(HealthCheck),
+    derandomize=True,
+    database=None,
+    phases=[Phase.generate],  # shrinking a failure would run thousands of Spark jobs
 )
 
 
@@ -57,6 +62,29 @@ def test_pixel_query_strings_round_trip(spark, maps):
     assert got == dict(enumerate(maps))
 
 
+# Made-up lines of raw files: numbers in all spellings, arrays of anything, odd spacing.
+number = st.sampled_from(["0", "-0", "1.10", "1e5", "5E-3", "007", "-2.50", "12345678901234567890.12345678901234567890"])
+string = st.sampled_from(['"ad"', '"1.10"', '"a\\\\"', '"\\u00e9 \\"5.0\\", 1.0"', '"{\\"type\\":\\"ad\\"}"', '""'])
+scalar = st.one_of(number, string, st.sampled_from(["null", "true"]))
+inner = st.one_of(scalar, st.lists(scalar, max_size=3).map(lambda v: f"[{','.join(v)}]"), scalar.map(lambda v: f'{{"k":{v}}}'))
+member = st.tuples(st.sampled_from(["type", "productId", "latitude", "other"]), st.sampled_from([":", " : "]), inner)
+record = st.lists(member, max_size=4).map(lambda m: "{" + ",".join(f'"{k}"{c}{v}' for k, c, v in m) + "}")
+line = st.one_of(record, inner, st.lists(st.one_of(record, inner), max_size=4).map(lambda v: f" [{', '.join(v)}]"))
+
+
+@settings(slow, max_examples=25)
+@given(st.lists(line, min_size=20, max_size=60))
+def test_raw_lines_give_every_event_as_written(spark, lines):
+    table = spark.createDataFrame(list(enumerate(lines)), "i int, line string").coalesce(1)
+    found = table.select("i", raw_files.line_events(table.line).alias("events")).collect()
+    wrong = [
+        (lines[r.i], r.events)
+        for r in found
+        if [tuple(e) for e in r.events] != [tuple(e.values()) for e in json_line_events(lines[r.i])]
+    ]
+    assert not wrong
+
+
 # CSV exports are read line by line, so fields cannot hold line breaks; the
 # CSV parser also drops NUL characters.
 csv_text = st.one_of(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from trailmark.schema import (
     EVENT_FIELDS,
@@ -44,6 +44,61 @@ def parse_whole(text: Column, kind: DataType) -> Column:
     return F.get(whole, 0).getField("value")
 
 
+# Among text values that are joined by NUL: one that may have lost digits because it was
+# a number with a fraction or an exponent or a negative zero, or that may hold one.
+REWRITTEN_VALUE = r"(?:^|\x00)(?:-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?(?=\x00|\z)|0(?=\x00|\z)|[\[{])"
+
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(text: Column) -> Column:
+    """The JSON text with every number as a marked string that keeps it as written."""
+    return F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.lit('$1"\\\\u0001#$2"'))
+
+
+def unmarked(value: Column) -> Column:
+    """A value read from ``numbers_as_text``, with the numbers back in place: the value
+    itself, or quoted ones in its JSON text."""
+    return F.regexp_replace(value, F.lit(r'^\x01#|"\\u0001#([^"]*)"'), F.lit("$1"))
+
+
+def parse_fields(text: Column, schema: StructType) -> Column:
+    """The text's JSON object as a struct; null unless the text is one JSON value.
+
+    A number under a text field keeps its digits as they are written.  Spark would
+    read and write it again, so texts with such numbers are parsed once more.
+    """
+    plain = parse_whole(text, schema)
+    strings = StructType([f for f in schema.fields if f.dataType == StringType()])
+    if not strings.fields:
+        return plain
+    written = parse_whole(numbers_as_text(text), strings)
+
+    def exact(read: Column) -> Column:
+        again = F.transform(F.array(written), lambda w: F.struct(*[field(read, w, f).alias(f.name) for f in schema]))
+        values = F.concat_ws("\0", *[read[f.name] for f in strings])
+        return F.when(values.rlike(REWRITTEN_VALUE), F.get(again, 0)).otherwise(read)
+
+    def field(read: Column, as_written: Column, f: StructField) -> Column:
+        return unmarked(as_written[f.name]) if f in strings.fields else read[f.name]
+
+    # Inside arrays each text is read once, and once more only where it must be.
+    return F.get(F.transform(F.filter(F.array(plain), lambda read: read.isNotNull()), exact), 0)
+
+
+def array_objects(text: Column) -> Column:
+    """The texts of the elements of a JSON array that are objects; null unless the
+    text is one array."""
+    # Strings get a mark of their own, since one can hold what looks like an object.
+    strings = F.regexp_replace(text, F.lit(rf'"({_STRING[1:-1]})"'), F.lit('"\\\\u0002$1"'))
+    array = ArrayType(StringType())
+    objects = F.filter(parse_whole(numbers_as_text(strings), array), lambda e: e.startswith("{"))
+    plain = F.transform(objects, lambda e: F.regexp_replace(e, F.lit(r'(?<!\\)"\\u0002'), F.lit('"')))
+    # With marks, a number that is none, such as 007, would pass.
+    return F.when(parse_whole(text, array).isNotNull(), F.transform(plain, unmarked))
+
+
 def payload_kind(value: Column | str = "value") -> Column:
     """How far a payload parses: null, not_utf8, not_json, not_object or object.
 
@@ -68,16 +123,16 @@ def decode_payload(value: Column | str = "value", coerce_numbers: bool = False)
     """Parse a payload into an event struct.
 
     Names match exactly, unknown keys are ignored, the last of a repeated key
-    wins and a number given for a text field becomes its text.  Coordinates
+    wins and a number given for a text field becomes its text as written.  Coordinates
     take JSON numbers; with ``coerce_numbers`` they also take strings whose
     whole text is a decimal number.  A payload that is null, not UTF-8, not JSON
     or not one object gives a struct whose fields are all null.
     """
     text = _col(value).cast("string")
     if not coerce_numbers:
-        parsed = parse_whole(text, EVENT_SCHEMA)
+        parsed = parse_fields(text, EVENT_SCHEMA)
     else:
-        loose = parse_whole(text, EVENT_TEXT_SCHEMA)
+        loose = parse_fields(text, EVENT_TEXT_SCHEMA)
         fields = []
         for name in EVENT_FIELDS:
             f = loose.getField(name)

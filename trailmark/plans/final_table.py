@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmark.operators import models, products, sessions, traffic
+from trailmark.operators import audiences, models, products, sessions, traffic
 from trailmark.operators.events import routed_events
 from trailmark.sources.events import read_final, write_by_type
 from trailmark.sources.tables import read_table
@@ -282,3 +282,21 @@ def predict_click(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behaviour segment (clicker, searcher, browser) per session."""
     return models.segment_sessions(_final(spark, tables_dir))
+
+
+RETARGETING_AUDIENCE_SQL = f"""
+SELECT sid, productId, count(*) FILTER (WHERE action = 'impression') AS impressions,
+       max({EVENT_TIME_SQL}) FILTER (WHERE action = 'impression') AS last_seen
+FROM {FINAL_SQL} f WHERE sid IS NOT NULL AND productId IS NOT NULL GROUP BY sid, productId
+HAVING count(*) FILTER (WHERE action = 'impression') > 0 AND count(*) FILTER (WHERE action = 'click') = 0
+"""
+
+
+def retargeting_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products each session was shown but never clicked."""
+    return audiences.retargeting_audience(_final(spark, tables_dir))
+
+
+def products_for_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that sessions click after searching for a query."""
+    return audiences.products_for_query(_final(spark, tables_dir))

@@ -19,6 +19,7 @@ from trailmark.schema import (
     FLOAT_FIELDS,
     STRICT_JSON_OPTIONS,
 )
+from trailmark.sources.compaction import TARGET_BYTES, compact, live_parts
 from trailmark.sources.files import has_entries, refuse_stream_owned
 
 FINAL_VIEW = "final_events"
@@ -39,7 +40,7 @@ def read_events_json(
     """Scan a JSON Lines folder with a fixed schema; never infers one.
 
     Names match exactly, unknown keys are ignored, an array line gives one row
-    per element, a line that is not one JSON value gives an all-null row and
+    per object in it, a line that is not one JSON value gives an all-null row and
     blank lines give none.  Options go to the reader of the lines.
     """
     if schema is None:
@@ -109,7 +110,7 @@ def read_final(
     filter).  The result is registered as a temporary view for SQL unless
     ``view_name`` is None.
     """
-    table = spark.read.schema(FINAL_SCHEMA).options(**{**JSON_LINES_OPTIONS, **options}).json(path)
+    table = _final_folders(spark, path, **options).where(live_parts(spark, path))
     if types is not None:
         folders = [type_key(F.lit(t).cast("string")) for t in types]
         table = table.where(F.col("type_key").isin(*folders) & F.col("type").isin(*types))
@@ -119,6 +120,22 @@ def read_final(
     return table
 
 
+def _final_folders(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The rows of all folders, with the columns the folders stand for."""
+    return spark.read.schema(FINAL_SCHEMA).options(**{**JSON_LINES_OPTIONS, **options}).json(path)
+
+
+def compact_final(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES, **options: str) -> str | None:
+    """Routine maintenance: joins the small files that daily runs leave for each type
+    into files of about the target size; rows and types stay as they are.
+
+    A type whose data fit the target gets one file.  Safe to stop at any step and to
+    repeat; runs may be appended meanwhile.  Returns the new run's name, or None if
+    there was nothing to join.
+    """
+    return compact(spark, path, _final_folders(spark, path, **options), target_bytes)
+
+
 def replay_into(events: DataFrame, dest: str, **options: str) -> bool:
     """Write events by type into a new table; refuses a destination that
     already holds anything."""

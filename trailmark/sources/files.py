@@ -34,3 +34,36 @@ def owned_by_stream(spark: SparkSession, path: str) -> bool:
 def refuse_stream_owned(spark: SparkSession, path: str) -> None:
     if owned_by_stream(spark, path):
         raise ValueError(f"{path} is written by a streaming query; batch appends there are not visible")
+
+
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that a glob pattern matches."""
+    fs, p = _fs_and_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file as text."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file that does not exist yet."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new: str) -> None:
+    """Gives a folder its new name, in one step where the file system can."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"cannot rename {path} to {new}")
