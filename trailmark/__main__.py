@@ -17,8 +17,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from trailmark.sources.events import compact_final
 from trailmark.sources.topic import Topic
 from trailmark.streaming import daily, ingest
+from trailmark.streaming.days import publish_event_days
 from trailmark.streaming.zones import Zones
 
 
@@ -41,6 +43,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--once", action="store_true", help="process what is available, then stop")
     promote = jobs.add_parser("promote", help="daily: new raw files to the final table and archive")
     promote.add_argument("--root", required=True)
+    compact = jobs.add_parser("compact", help="join the final table's small files")
+    compact.add_argument("--root", required=True)
+    days = jobs.add_parser("days", help="daily: add new final rows to the copy by event day")
+    days.add_argument("--root", required=True)
     replay = jobs.add_parser("replay", help="rebuild the per-type table from the archive")
     replay.add_argument("--root", required=True)
     replay.add_argument("--dest", required=True, help="new folder for the rebuilt table")
@@ -65,6 +71,10 @@ def main(argv: list[str] | None = None) -> int:
         ingest.run_all_to_end(spark, queries)
     elif args.job == "promote":
         daily.promote_events(spark, zones)
+    elif args.job == "compact":
+        compact_final(spark, zones.final)
+    elif args.job == "days":
+        publish_event_days(spark, zones)
     else:
         daily.replay_archive(spark, zones.archive, args.dest)
     return 0
