@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
+
+from trailmark.llm import chat
 from trailmark.llm.chat import link_tool_calls, schema_errors
 
 SCHEMAS = {"find": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}}}
@@ -49,3 +52,14 @@ def test_calls_are_linked_ordered_and_checked(spark):
 def test_schema_errors_name_the_place():
     schema = {"type": "object", "properties": {"a": {"type": "array", "items": {"type": "integer"}}}}
     assert schema_errors({"a": [1, True, 2.5]}, schema) == ["a[1]: not integer", "a[2]: not integer"]
+
+
+def test_arguments_that_canonical_json_cannot_hold():
+    """Made-up arguments: each stays as text, with the problem noted."""
+    odd = ['{"q": NaN}', '{"q": 1e999}', '{"q": "\\ud800"}', "[" * 100_000 + "]" * 100_000, '{"q": -Infinity}']
+    write = chat._write({"find": {"type": "object"}})
+    same = [pd.Series([value] * len(odd)) for value in ("assistant", None, "c1", "find")]
+    found = write(*same, pd.Series(odd))
+    assert found["errors"].tolist() == [["arguments: not JSON"]] * len(odd)
+    for text, arguments in zip(found["json"], odd, strict=True):
+        assert json.loads(text.encode())["tool_calls"][0]["arguments"] == arguments

@@ -9,6 +9,7 @@ of role ``tool`` with a ``call_id`` is that call's result.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable
 
 import pandas as pd
@@ -61,6 +62,24 @@ def canonical(value: object) -> str:
     return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
 
 
+def _finite(number: str) -> float:
+    value = float(number)
+    if not math.isfinite(value):
+        raise ValueError(f"{number} is no JSON number")
+    return value
+
+
+def read_arguments(text: str) -> object:
+    """The value of a JSON text; a ValueError for what canonical JSON cannot hold:
+    NaN, infinite numbers, lone surrogates and very deep nesting."""
+    try:
+        value = json.loads(text, parse_constant=_finite, parse_float=_finite)
+        canonical([[[[value]]]]).encode()  # a message puts the value some levels deeper
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
+    return value
+
+
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per message: ``conv_id``, ``turn``, ``role``, ``call_id``, ``at``,
     ``step``, ``problems`` and ``json``.
@@ -177,7 +196,7 @@ def _write(schemas: dict[str, dict]) -> Callable[..., pd.DataFrame]:
             link = {} if call_id is None else {"tool_call_id": call_id}
             return canonical({"role": role, "content": text} | link), []
         try:
-            values = json.loads(arguments or "")
+            values = read_arguments(arguments or "")
             errors = schema_errors(values, schemas[name]) if name in schemas else ["unknown tool"]
         except ValueError:
             values, errors = arguments, ["arguments: not JSON"]
