@@ -82,3 +82,45 @@ def retargeting_audience(events: DataFrame) -> DataFrame:
         .where("impressions > 0 and clicks = 0")
         .drop("clicks")
     )
+
+
+def ad_lift(events: DataFrame) -> DataFrame:
+    """Whether sessions that were shown a product's ad click the product more often.
+
+    One row per ``productId`` with ad views.  ``shown`` counts the sessions with such a
+    view and ``shown_clicked`` those that clicked a component of the product after their
+    first one; ``others`` and ``others_clicked`` count all other sessions and those of them
+    with a click.  Both rates are shares of these; ``others_rate`` is null without others.
+    Sessions without a readable time do not count.
+    """
+    viewed = (F.col("type") == "ad") & (F.col("action") == "impression")
+    clicked = (F.col("type") == "component") & (F.col("action") == "click")
+    timed = with_event_time(events).where("sid is not null and event_time is not null")
+    sessions = timed.select(F.count_distinct("sid")).scalar()
+    per_session = (
+        timed.where((viewed | clicked) & F.col("productId").isNotNull())
+        .groupBy("productId", "sid")
+        .agg(
+            F.min(F.when(viewed, F.col("event_time"))).alias("first_view"),
+            F.max(F.when(clicked, F.col("event_time"))).alias("last_click"),
+        )
+    )
+    return (
+        per_session.groupBy("productId")
+        .agg(
+            F.count("first_view").alias("shown"),
+            F.count_if(F.col("last_click") > F.col("first_view")).alias("shown_clicked"),
+            F.count_if(F.col("first_view").isNull()).alias("others_clicked"),
+        )
+        .where("shown > 0")
+        .withColumn("others", sessions - F.col("shown"))
+        .select(
+            "productId",
+            "shown",
+            "shown_clicked",
+            "others",
+            "others_clicked",
+            (F.col("shown_clicked") / F.col("shown")).alias("shown_rate"),
+            F.try_divide("others_clicked", "others").alias("others_rate"),
+        )
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmark.operators import audiences, models, products, sessions, traffic
+from trailmark.operators import audiences, funnel, models, products, sequences, sessions, traffic
 from trailmark.operators.events import routed_events
 from trailmark.sources.events import read_final, write_by_type
 from trailmark.sources.tables import read_table
@@ -300,3 +300,51 @@ def retargeting_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
 def products_for_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products that sessions click after searching for a query."""
     return audiences.products_for_query(_final(spark, tables_dir))
+
+
+SESSION_FUNNEL_SQL = f"""
+WITH t AS (SELECT coalesce('=' || channel, '') AS c, sid, type, action, {EVENT_TIME_SQL} AS et
+           FROM landed_events WHERE sid IS NOT NULL),
+s1 AS (SELECT c, sid, min(et) AS since FROM t WHERE type = 'search' AND et IS NOT NULL GROUP BY ALL),
+s2 AS (SELECT c, sid, min(et) AS since FROM t JOIN s1 USING (c, sid)
+       WHERE type = 'component' AND action = 'impression' AND et > since GROUP BY ALL),
+s3 AS (SELECT c, sid, min(et) AS since FROM t JOIN s2 USING (c, sid)
+       WHERE type = 'component' AND action = 'click' AND et > since GROUP BY ALL),
+n AS (SELECT c, count(*) AS n1, count(s2.since) AS n2, count(s3.since) AS n3
+      FROM s1 LEFT JOIN s2 USING (c, sid) LEFT JOIN s3 USING (c, sid) GROUP BY c)
+SELECT CASE WHEN c <> '' THEN c[2:] END AS channel, step, name, sessions, sessions / n1 AS share
+FROM (SELECT c, n1, 1 AS step, 'search' AS name, n1 AS sessions FROM n
+      UNION ALL SELECT c, n1, 2, 'impression', n2 FROM n
+      UNION ALL SELECT c, n1, 3, 'click', n3 FROM n)
+"""
+
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far sessions get from a search to seeing a product to clicking one, per channel."""
+    return funnel.session_funnel(read_table(spark, tables_dir, "landed_events"))
+
+
+AD_LIFT_SQL = f"""
+WITH t AS (SELECT sid, productId, type = 'ad' AND action = 'impression' AS viewed,
+                  type = 'component' AND action = 'click' AS clicked, {EVENT_TIME_SQL} AS et
+           FROM landed_events WHERE sid IS NOT NULL),
+s AS (SELECT productId, sid, min(et) FILTER (WHERE viewed) AS view, max(et) FILTER (WHERE clicked) AS click
+      FROM t WHERE et IS NOT NULL AND productId IS NOT NULL GROUP BY ALL),
+n AS (SELECT productId, count(view) AS shown, count(*) FILTER (WHERE click > view) AS shown_clicked,
+             (SELECT count(DISTINCT sid) FROM t WHERE et IS NOT NULL) - count(view) AS others,
+             count(*) FILTER (WHERE view IS NULL AND click IS NOT NULL) AS others_clicked
+      FROM s GROUP BY productId)
+SELECT *, shown_clicked / shown AS shown_rate,
+       CASE WHEN others > 0 THEN others_clicked / others END AS others_rate
+FROM n WHERE shown > 0
+"""
+
+
+def ad_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether sessions that saw a product's ad click the product more often than others."""
+    return audiences.ad_lift(read_table(spark, tables_dir, "landed_events"))
+
+
+def frequent_product_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product sequences of any length that many sessions follow."""
+    return sequences.frequent_product_sequences(_final(spark, tables_dir))
