@@ -14,6 +14,7 @@ from trailmark.plans.landed import FINAL_TABLE_SQL
 from trailmark.schema import EVENT_FIELDS
 from trailmark.sources.events import compact_final, read_final, write_by_type
 from trailmark.sources.tables import read_table
+from trailmark.streaming.active_sessions import rolling_active_sessions, summarize_days
 from trailmark.streaming.days import publish_event_days as publish_days
 from trailmark.streaming.days import read_event_days
 from trailmark.streaming.zones import Zones
@@ -60,6 +61,14 @@ def publish_event_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_event_days(spark, zones.days)
 
 
+def sessions_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and four-weekly active sessions, from summaries that each daily run adds to."""
+    zones = Zones(new_dir(spark, "zones"))
+    for _ in _promoted_daily(spark, tables_dir, zones.final):
+        summarize_days(spark, zones)
+    return rolling_active_sessions(spark, zones.sessions)
+
+
 ARCHIVE_COVERAGE_SQL = """
 WITH raw AS (SELECT file, line, count(*) AS n FROM raw_lines GROUP BY ALL),
 copied AS (SELECT file, line, count(*) AS n FROM archive_lines GROUP BY ALL)

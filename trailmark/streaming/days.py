@@ -7,6 +7,7 @@ published, and a repeated run replaces what its first attempt left.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,15 @@ def publish_event_days(spark: SparkSession, zones: Zones, **options: str) -> Non
         by_day = dated.hint("rebalance", "event_date")
         by_day.write.mode("overwrite").partitionBy("event_date").parquet(f"{zones.days}/run={batch}")
 
+    take_new_rows(spark, zones, "days", publish, **options)
+
+
+def take_new_rows(
+    spark: SparkSession, zones: Zones, job: str, take: Callable[[DataFrame, int], None], **options: str
+) -> None:
+    """Calls ``take`` with the final table's rows that no earlier run of ``job`` took, and
+    the number of the batch.  A run that stopped half-way takes its batch again, under the
+    same number.  Rows that compaction copied are not taken again."""
     stream = spark.readStream.schema(FINAL_SCHEMA).options(
         **{**JSON_LINES_OPTIONS, "maxFileAge": MAX_FILE_AGE, **options}
     )
@@ -50,8 +60,8 @@ def publish_event_days(spark: SparkSession, zones: Zones, **options: str) -> Non
         stream.json(zones.final)
         .where(~F.col("run").startswith(COMPACTED))
         .select(*EVENT_FIELDS)
-        .writeStream.foreachBatch(publish)
-        .option("checkpointLocation", zones.checkpoint("days"))
+        .writeStream.foreachBatch(take)
+        .option("checkpointLocation", zones.checkpoint(job))
         .trigger(**BOUNDED)
         .start()
     )
