@@ -96,10 +96,11 @@ def test_chunked_encoding_equals_whole_texts(documents, texts, empty):
     assert chunked_encoding.encode_and_decode(empty, path).isEmpty()
 
 
-def test_packing_places_every_id_once(documents, texts, empty):
+@pytest.mark.parametrize("partitions", [1, 73])  # all documents in one, or each in its own
+def test_packing_places_every_id_once(documents, texts, empty, partitions):
     path = vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    pieces = packing.pack_documents(documents.coalesce(1), path, capacity=256).collect()
+    pieces = packing.pack_documents(documents.repartition(partitions), path, capacity=256).collect()
     found, sequences = defaultdict(dict), defaultdict(list)
     for p in pieces:
         found[p.doc_id][p.start] = np.frombuffer(p.ids, "<u4").tolist()

@@ -3,6 +3,9 @@
 Each task packs its own documents online: a piece goes to the open sequence
 that it fills best.  A task keeps at most ``open_sequences`` open and closes
 the fullest when there are more, so its memory does not depend on the input.
+
+What tasks leave in poorly filled sequences is packed once more, by few tasks that see
+only lengths.  So the number of sequences hardly depends on how the input is divided.
 """
 
 from __future__ import annotations
@@ -13,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailmark.llm.encoding import IDS, byte_encoder
+from trailmark.workspace import Scratch, materialize
 
 PIECES = pa.schema(
     [
@@ -31,10 +36,17 @@ PIECES_DDL = (
     "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 )
 
+MOVES = pa.schema(
+    [(name, pa.int64()) for name in ("sequence_id", "offset", "new_sequence", "new_offset")]
+)
+MOVES_DDL = "sequence_id long, offset long, new_sequence long, new_offset long"
 
 #: Documents whose ids are in memory at a time.
 SLICE = 2048
 
+#: Pieces that one task packs the second time.
+PIECES_A_TASK = 1 << 20
+
 
 class BestFit:
     """Online best fit over a bounded number of open sequences.
@@ -60,6 +72,13 @@ class BestFit:
             self._put(free - length, sequence)
         return sequence, self.capacity - free
 
+    def place_all(self, lengths: list[int]) -> list[tuple[int, int]]:
+        """Places for pieces that come together: long ones first, short ones fill the gaps."""
+        places = [(0, 0)] * len(lengths)
+        for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+            places[i] = self.place(lengths[i])
+        return places
+
     def _take(self, free: int) -> int:
         sequences = self.open[free]
         sequence = sequences.pop()
@@ -93,9 +112,45 @@ def pack_documents(
     null text counts as empty and gives a piece of one id; repeated rows and a
     null ``doc_id`` are kept; other columns are ignored.
     """
-    return documents.select("doc_id", "text").mapInArrow(
+    packed = documents.select("doc_id", "text").mapInArrow(
         _pack(vocabulary, end_id, capacity, open_sequences), PIECES_DDL
     )
+    return _fill_up(materialize(packed, "pieces"), capacity, open_sequences)
+
+
+def _fill_up(pieces: DataFrame, capacity: int, open_sequences: int) -> DataFrame:
+    """Packs the pieces of sequences that are less than 15/16 full once more."""
+    with Scratch(pieces.sparkSession) as scratch:
+        held = pieces.groupBy("sequence_id").agg(F.sum("length").alias("held"))
+        loose = held.where(F.col("held") * 16 < capacity * 15).select("sequence_id")
+        again = scratch.table(
+            pieces.select("sequence_id", "offset", "length").join(loose, "sequence_id"), "loose"
+        )
+        tasks = again.count() // PIECES_A_TASK + 1
+        moves = again.repartition(tasks, "sequence_id").mapInArrow(_repack(capacity, open_sequences), MOVES_DDL)
+        moves = materialize(moves, "moves")
+    # A piece is known by its place.  Spark broadcasts the moves if they are few.
+    return pieces.join(moves, ["sequence_id", "offset"], "left").select(
+        *(name for name in PIECES.names if name not in ("sequence_id", "offset")),
+        F.coalesce("new_sequence", "sequence_id").alias("sequence_id"),
+        F.coalesce("new_offset", "offset").alias("offset"),
+    )
+
+
+def _repack(capacity: int, open_sequences: int) -> Callable:
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins = BestFit(capacity, open_sequences)
+        # Apart from the numbers of the first pass.
+        sequences_from = (1 << 62) + (TaskContext.get().partitionId() << 40)
+        for batch in batches:
+            places = bins.place_all(batch["length"].to_pylist())
+            sequences = pa.array([sequences_from + sequence for sequence, _ in places], pa.int64())
+            offsets = pa.array([offset for _, offset in places], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["sequence_id"], batch["offset"], sequences, offsets], schema=MOVES
+            )
+
+    return repack
 
 
 def _pack(vocabulary: str, end_id: int, capacity: int, open_sequences: int) -> Callable:
@@ -114,12 +169,10 @@ def _pack(vocabulary: str, end_id: int, capacity: int, open_sequences: int) -> C
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     rows.append((doc_id, piece, a, b - a, ids[a:b].tobytes()))
-            # Within a slice, long pieces first: short ones then fill the gaps.
-            places = [(0, 0)] * len(rows)
-            for i in sorted(range(len(rows)), key=lambda i: -rows[i][3]):
-                sequence, offset = bins.place(rows[i][3])
-                places[i] = sequences_from + sequence, offset
-            columns = zip(*(row + place for row, place in zip(rows, places, strict=True)))
+            places = bins.place_all([length for *_, length, _ in rows])
+            columns = zip(
+                *((*row, sequences_from + at, offset) for row, (at, offset) in zip(rows, places, strict=True))
+            )
             arrays = [pa.array(c, type=f.type) for c, f in zip(columns, PIECES, strict=True)]
             if arrays:
                 yield pa.RecordBatch.from_arrays(arrays, schema=PIECES)
