@@ -18,7 +18,7 @@ from trailmark.sources.tables import read_table
 from trailmark.sources.topic import Topic, read_messages_batch
 from trailmark.sources.topic import publish_messages as publish
 from trailmark.sources.topic import read_messages as subscribe
-from trailmark.streaming import ingest, live
+from trailmark.streaming import ingest, live, resent
 from trailmark.streaming.zones import Zones
 from trailmark.workspace import new_dir
 
@@ -84,6 +84,13 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_files.read_events_json(spark, zones.raw)
 
 
+def deduplicated_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the topic, landing records that were sent several times once; read the raw zone back."""
+    zones = Zones(new_dir(spark, "zones"))
+    ingest.run_to_end(resent.deduplicated_ingest_stream(spark, stored_topic(tables_dir), zones, ingest.BOUNDED))
+    return event_files.read_events_json(spark, zones.raw)
+
+
 REJECTED_ZONE_SCHEMA = T.StructType(
     EVENT_SCHEMA.fields + [T.StructField("missing", T.ArrayType(T.StringType()), True)]
 )
