@@ -44,7 +44,7 @@ def write_raw_stream(
     return writer.start(path)
 
 
-def _refuse_lost_checkpoint(spark: SparkSession, zones: Zones) -> None:
+def refuse_lost_checkpoint(spark: SparkSession, zones: Zones) -> None:
     """A new checkpoint counts batches from 0, and the raw zone's commit log
     would silently skip those it already has."""
     if exists(spark, f"{zones.raw}/_spark_metadata") and not exists(spark, zones.checkpoint("ingest")):
@@ -65,7 +65,7 @@ def ingest_stream(
     ``{}``), so the raw zone accounts for the whole topic.
     """
     events = decode_events(read_messages(spark, topic), coerce_numbers=coerce_numbers)
-    _refuse_lost_checkpoint(spark, zones)
+    refuse_lost_checkpoint(spark, zones)
     return write_raw_stream(events, zones.raw, zones.checkpoint("ingest"), trigger)
 
 
@@ -82,7 +82,7 @@ def validated_ingest_stream(
     sink keeps its exactly-once commit log.  The raw zone's checkpoint is that
     of ``ingest_stream``, so a root can change from one to the other.
     """
-    _refuse_lost_checkpoint(spark, zones)
+    refuse_lost_checkpoint(spark, zones)
     checked = validate_events(decode_events(read_messages(spark, topic)))
     valid = checked.where(F.size("missing") == 0).select(*EVENT_FIELDS)
     rejected = checked.where(F.size("missing") > 0)
