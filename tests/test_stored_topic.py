@@ -41,3 +41,8 @@ def test_records(spark, in_parts):
 def test_raw_stream(spark, in_parts):
     got = landed.write_raw_stream(spark, in_parts).collect()
     assert sorted(r["sid"] for r in got) == ["s1", "s1", "s1", "s2"]
+
+
+def test_session_windows(spark, in_parts):
+    got = topic.session_windows_stream(spark, in_parts).collect()
+    assert sorted((r["sid"], r["events"]) for r in got) == [("s1", 1), ("s1", 2), ("s2", 1)]
