@@ -46,3 +46,8 @@ def test_raw_stream(spark, in_parts):
 def test_session_windows(spark, in_parts):
     got = topic.session_windows_stream(spark, in_parts).collect()
     assert sorted((r["sid"], r["events"]) for r in got) == [("s1", 1), ("s1", 2), ("s2", 1)]
+
+
+def test_type_action_counts(spark, in_parts):
+    got = topic.type_action_counts_stream(spark, in_parts).collect()
+    assert sorted(tuple(r) for r in got) == [("ad", "click", 3, 2), ("ad", "impression", 1, 1)]
