@@ -51,3 +51,11 @@ def test_session_windows(spark, in_parts):
 def test_type_action_counts(spark, in_parts):
     got = topic.type_action_counts_stream(spark, in_parts).collect()
     assert sorted(tuple(r) for r in got) == [("ad", "click", 3, 2), ("ad", "impression", 1, 1)]
+
+
+def test_windowed_counts(spark, in_parts):
+    got = topic.windowed_counts_stream(spark, in_parts).collect()
+    assert sorted((r["window_start"].minute, r["action"], r["events"]) for r in got) == [
+        (0, "click", 3),
+        (50, "impression", 1),
+    ]
