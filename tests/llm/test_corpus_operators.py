@@ -14,6 +14,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -205,6 +206,14 @@ def test_vector_search_against_brute_force(spark):
     assert vector_search.top_k(rows.limit(0), rows, 5).isEmpty()
 
 
+def test_vector_search_broadcasts_no_copies_of_the_queries(spark):
+    vector = F.array(F.hash("id") % 100, F.hash("id", F.lit(1)) % 100).cast("array<long>")
+    rows = spark.range(9000).select("id", vector.alias("vector"))
+    found = vector_search.top_k(rows, rows.where("id % 50 = 0"), 5)
+    assert len(found.collect()) == 900
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shards_are_even_and_keep_copies_together(spark, documents, empty):
     copies = [(i, f"text {i // 3}") for i in range(300)] + [(i, "often") for i in range(300, 461)]
     rows = shards.balanced_shards(spark.createDataFrame(copies, "doc_id long, text string"), 8).collect()

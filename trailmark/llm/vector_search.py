@@ -3,8 +3,11 @@
 Vectors are put in an order that brings similar ones together and cut into
 blocks.  Each dimension is a term: a block's index keeps the largest and the
 smallest value of every term, whose products with a query add up to a bound on
-every score in the block.  A query visits blocks by falling bound and stops when
-the bound is below its k-th best score.
+every score in the block.  A query skips the blocks whose bound is below its k-th
+best score.
+
+The index lies in a limited number of parts, and each part meets all queries in one
+task.  So the queries are copied once for each part, however many blocks there are.
 """
 
 from __future__ import annotations
@@ -20,7 +23,10 @@ from trailmark.workspace import materialize
 
 BLOCK_ROWS = 128
 SEGMENT_ROWS = 4096
-QUERY_ROWS = 256
+QUERY_ROWS = 1024
+#: Parts of a large index; more only if one would hold more than ``PART_BYTES``.
+PARTS = 64
+PART_BYTES = 64 << 20
 #: Vectors sampled to order the others by; their scores also give every query
 #: a first lower limit for its k-th best.
 PIVOTS = 256
@@ -56,14 +62,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     width = max(1, width or 0, asked or 0)
     if width * ((most or 0) + 1) * ((most_asked or 0) + 1) >= 2**63:
         raise ValueError("the vectors' inner products might not fit 64 bits")
+    size = max(most or 0, most_asked or 0)
+    number = next(np.dtype(t) for t in (np.int16, np.int32, np.int64) if size <= np.iinfo(t).max)
     pivots = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     pivot_ids = np.array([p.id for p in pivots], dtype=np.int64)
-    pivot_rows = _matrix([p.vector for p in pivots], width)
+    pivot_rows = _matrix(pa.array([p.vector for p in pivots], pa.list_(pa.int64())), width, number)
 
-    segments = max(1, -(-rows // SEGMENT_ROWS))
+    parts = max(PARTS, -(-rows * width * number.itemsize // PART_BYTES))
+    parts = max(1, min(parts, -(-rows // SEGMENT_ROWS)))
     index = materialize(
-        vectors.mapInArrow(_nearest_pivot(pivot_rows, width), "id long, vector binary, near int")
-        .repartitionByRange(segments, "near", "id")
+        vectors.mapInArrow(_nearest_pivot(pivot_rows), "id long, vector binary, near int")
+        .repartitionByRange(parts, "near", "id")
         .sortWithinPartitions("near", "id")
         .mapInArrow(_packed(SEGMENT_ROWS), "ids binary, rows binary")
         .withColumn("part", F.spark_partition_id()),
@@ -72,41 +81,43 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     last = index.agg(F.max("part")).first()[0] or 0
     # Each packed row of queries goes to every part of the index once.
     asked_rows = (
-        queries.mapInArrow(_nearest_pivot(pivot_rows, width), "id long, vector binary, near int")
+        queries.mapInArrow(_nearest_pivot(pivot_rows), "id long, vector binary, near int")
         .mapInArrow(_packed(QUERY_ROWS), "ids binary, rows binary")
         .withColumnsRenamed({"ids": "query_ids", "rows": "query_rows"})
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(last))))
     )
-    found = index.join(asked_rows, "part").mapInArrow(
-        _search(pivot_ids, pivot_rows, width, k), "query_id long, vec_id long, score long"
+    # Spark's estimate leaves out the copies, so it would broadcast them from the driver.
+    # In a merge join the rows of the left side each meet a whole part in turn.
+    found = asked_rows.hint("merge").join(index.hint("merge"), "part").mapInArrow(
+        _search(pivot_ids, pivot_rows, k), "query_id long, vec_id long, score long"
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _matrix(vectors: list[list[int]], width: int) -> np.ndarray:
-    rows = np.zeros((len(vectors), width), dtype=np.int64)
-    for row, vector in zip(rows, vectors, strict=True):
-        row[: len(vector)] = vector
+def _matrix(vectors: pa.ListArray, width: int, number: np.dtype) -> np.ndarray:
+    rows = np.zeros((len(vectors), width), number)
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    rows[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
     return rows
 
 
 def _exact(*matrices: np.ndarray) -> type:
     """The fastest number type that holds all inner products exactly."""
-    most = [int(np.abs(m).max(initial=0)) for m in matrices]
+    most = [max(int(m.max(initial=0)), -int(m.min(initial=0))) for m in matrices]
     bound = most[0] * most[1] * matrices[0].shape[-1]
     return np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
 
 
-def _nearest_pivot(pivots: np.ndarray, width: int) -> Callable:
+def _nearest_pivot(pivots: np.ndarray) -> Callable:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = pivots.astype(np.float64)
         half = (centres**2).sum(axis=1) / 2
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = _matrix(batch["vector"].to_pylist(), width)
+            rows = _matrix(batch["vector"], pivots.shape[1], pivots.dtype)
             near = (rows @ centres.T - half).argmax(axis=1).astype(np.int32)
             packed = pa.array([row.tobytes() for row in rows], pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -144,25 +155,24 @@ def _packed(most: int) -> Callable:
     return pack
 
 
-def _search(pivot_ids: np.ndarray, pivots: np.ndarray, width: int, k: int) -> Callable:
+def _search(pivot_ids: np.ndarray, pivots: np.ndarray, k: int) -> Callable:
+    def matrix(rows: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(rows.as_buffer(), pivots.dtype).reshape(-1, pivots.shape[1])
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, best = None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, rows, query_ids, queries = (
-                    np.frombuffer(batch[name][i].as_buffer(), dtype=kind)
-                    for name, kind in (
-                        ("ids", np.int64),
-                        ("rows", np.int64),
-                        ("query_ids", np.int64),
-                        ("query_rows", np.int64),
-                    )
-                )
-                queries = queries.reshape(-1, width)
-                known = _kth_of_pivots(query_ids, queries, pivot_ids, pivots, k)
-                best = search_segment(query_ids, queries, ids, rows.reshape(-1, width), known, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in best], names=["query_id", "vec_id", "score"]
-                )
+                # The same queries mostly come with one segment after another.
+                if asked != (ids := batch["query_ids"][i].as_py()):
+                    if best:
+                        yield best.found()
+                    asked = ids
+                    best = Best(np.frombuffer(ids, np.int64), matrix(batch["query_rows"][i]), k)
+                    best.limit_by(pivot_ids, pivots)
+                best.search(np.frombuffer(batch["ids"][i].as_buffer(), np.int64), matrix(batch["rows"][i]))
+        if best:
+            yield best.found()
 
     return search
 
@@ -170,57 +180,51 @@ def _search(pivot_ids: np.ndarray, pivots: np.ndarray, width: int, k: int) -> Ca
 NONE = -np.iinfo(np.int64).max
 
 
-def _kth_of_pivots(
-    query_ids: np.ndarray, queries: np.ndarray, pivot_ids: np.ndarray, pivots: np.ndarray, k: int
-) -> np.ndarray:
-    """Each query's k-th best score among the pivots, which are rows too."""
-    kind = _exact(queries, pivots)
-    scores = (queries.astype(kind) @ pivots.T.astype(kind)).astype(np.int64)
-    scores[query_ids[:, None] == pivot_ids] = NONE
-    if scores.shape[1] < k:
-        return np.full(len(queries), NONE)
-    return np.partition(scores, -k, axis=1)[:, -k]
-
-
-def search_segment(
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    ids: np.ndarray,
-    rows: np.ndarray,
-    known: np.ndarray,
-    k: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, vector id and score of what can be among each query's ``k``
-    best.  ``known`` is a score that the k-th best reaches in any case."""
-    blocks = -(-len(ids) // BLOCK_ROWS)
-    spare = blocks * BLOCK_ROWS - len(ids)
-    kind = _exact(queries, rows)
-    # The last row repeats to fill the last block; `real` leaves the copies out.
-    index = np.concatenate([rows, np.repeat(rows[-1:], spare, axis=0)]).astype(kind)
-    index = index.reshape(blocks, BLOCK_ROWS, -1)
-    names = np.concatenate([ids, np.zeros(spare, np.int64)]).reshape(blocks, BLOCK_ROWS)
-    real = (np.arange(blocks * BLOCK_ROWS) < len(ids)).reshape(blocks, BLOCK_ROWS)
-    asked = queries.astype(kind)
-    bounds = np.maximum(asked, 0) @ index.max(axis=1).T + np.minimum(asked, 0) @ index.min(axis=1).T
-    order = np.argsort(-bounds, axis=1)
-
-    best = np.full((len(asked), k), NONE)
-    best_ids = np.full((len(asked), k), np.iinfo(np.int64).max)
-    kth = known.copy()
-    active = np.arange(len(asked))
-    for step in range(blocks):
-        block = order[active, step]
-        near = bounds[active, block] >= kth[active]
-        active, block = active[near], block[near]
-        if not len(active):
-            break
-        scores = np.matmul(index[block], asked[active][:, :, None])[:, :, 0].astype(np.int64)
-        scores[~real[block] | (names[block] == query_ids[active, None])] = NONE
-        scores = np.concatenate([best[active], scores], axis=1)
-        found = np.concatenate([best_ids[active], names[block]], axis=1)
-        first = np.lexsort((found, -scores), axis=1)[:, :k]
-        best[active] = np.take_along_axis(scores, first, axis=1)
-        best_ids[active] = np.take_along_axis(found, first, axis=1)
-        kth[active] = np.maximum(known[active], best[active, -1])
-    at, place = np.nonzero((best > NONE) & (best >= known[:, None]))
-    return query_ids[at], best_ids[at, place], best[at, place]
+class Best:
+    """The ``k`` best of each query among the segments searched so far."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries, self.k = query_ids, queries, k
+        self.scores = np.full((len(queries), k), NONE)
+        self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+        #: A score that the k-th best of all rows reaches in any case.
+        self.known = np.full(len(queries), NONE)
+
+    def limit_by(self, ids: np.ndarray, rows: np.ndarray) -> None:
+        """Takes each query's k-th best score among some of the rows as known."""
+        kind = _exact(self.queries, rows)
+        scores = (self.queries.astype(kind) @ rows.T.astype(kind)).astype(np.int64)
+        scores[self.query_ids[:, None] == ids] = NONE
+        if scores.shape[1] >= self.k:
+            self.known = np.partition(scores, -self.k, axis=1)[:, -self.k]
+
+    def search(self, ids: np.ndarray, rows: np.ndarray) -> None:
+        """Looks at those blocks of a segment that can hold one of the best."""
+        kind = _exact(self.queries, rows)
+        asked, rows = self.queries.astype(kind), rows.astype(kind)
+        starts = np.arange(0, len(ids), BLOCK_ROWS)
+        most, least = np.maximum.reduceat(rows, starts), np.minimum.reduceat(rows, starts)
+        bounds = np.maximum(asked, 0) @ most.T + np.minimum(asked, 0) @ least.T
+        for block in np.argsort(-bounds.max(axis=0)):
+            near = np.flatnonzero(bounds[:, block] >= np.maximum(self.known, self.scores[:, -1]))
+            if len(near):
+                rest = slice(starts[block], starts[block] + BLOCK_ROWS)
+                self._merge(near, ids[rest], (asked[near] @ rows[rest].T).astype(np.int64))
+
+    def _merge(self, near: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        scores[ids == self.query_ids[near, None]] = NONE
+        last, last_id = self.scores[near, -1:], self.ids[near, -1:]
+        better = (scores > last) | ((scores == last) & (ids < last_id))
+        changed = (better & (scores >= self.known[near, None])).any(axis=1)
+        near, scores = near[changed], scores[changed]
+        scores = np.concatenate([self.scores[near], scores], axis=1)
+        found = np.concatenate([self.ids[near], np.broadcast_to(ids, (len(near), len(ids)))], axis=1)
+        first = np.lexsort((found, -scores), axis=1)[:, : self.k]
+        self.scores[near] = np.take_along_axis(scores, first, axis=1)
+        self.ids[near] = np.take_along_axis(found, first, axis=1)
+
+    def found(self) -> pa.RecordBatch:
+        """Query id, vector id and score of what can be among the best of all rows."""
+        at, place = np.nonzero((self.scores > NONE) & (self.scores >= self.known[:, None]))
+        best = self.query_ids[at], self.ids[at, place], self.scores[at, place]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in best], names=["query_id", "vec_id", "score"])
