@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,30 @@ def test_rare_languages_keep_their_words(spark):
     assert model.languages == ["xa", "xb"] and (0, "puu") in model.row
 
 
+def test_known_words_are_scored_once(monkeypatch):
+    """A task keeps the scores of the model's words, however many words it meets."""
+    sized = []
+    size = language.size
+    monkeypatch.setattr(language, "KEPT_WORDS", 4)
+    monkeypatch.setattr(language, "size", lambda word: sized.append(word) or size(word))
+    words = {(0, f"word{c}"): [2, 1] for c in "abcdef"}
+    model = language.LanguageModel(["xa", "xb"], words)
+    found = language.predict(model)(pd.Series([" ".join(word for _, word in words)] * 20))
+    assert set(found["lang"]) == {model.languages[int(model.scores[0].argmax())]}
+    assert len(sized) == len(words)
+
+
+def test_new_words_are_scored_by_their_longest_known_parts():
+    parts = {(0, "tree"): [4, 4], (3, " ba"): [9, 1], (3, "ats"): [1, 2], (1, "b"): [1, 90], (1, "o"): [1, 7]}
+    model = language.LanguageModel(["xa", "xb"], parts)
+    found = language.predict(model)(pd.Series(["bats", "o tree", "bats o zzz"]))
+    bats = model.scores[[model.row[3, " ba"], model.row[3, "ats"]]].mean(axis=0)
+    o = model.scores[model.row[1, "o"]]
+    for row, total in zip(found.itertuples(), [bats, o + model.scores[0], bats + o], strict=True):
+        assert row.lang == model.languages[total.argmax()]
+        assert row.score == pytest.approx(1 / np.exp(total - total.max()).sum())
+
+
 def test_large_components_are_scored_exactly(spark):
     vectors = spark.createDataFrame([(1, [3e5]), (2, [2.7e5]), (3, [4e5])], "id long, v array<double>")
     vectors = vectors.select("id", vector_search.quantized("v").alias("vector"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,8 @@ ALL = (-1, "")
 #: words and n-grams of each that the model keeps.
 MOST_DOCUMENTS = 5_000
 MOST_ENTRIES = 50_000
-#: Word scores a task remembers.
-KEPT_WORDS = 200_000
+#: Scores of unseen words that a task has room for.
+KEPT_WORDS = 100_000
 
 UNKNOWN = "und"
 
@@ -62,23 +63,6 @@ class LanguageModel:
             own = counts[kinds == n] + 0.5
             self.scores[kinds == n] = np.log(own / own.sum(axis=0, keepdims=True))
 
-    def word(self, word: str) -> np.ndarray:
-        """The word's log frequency by language, or what stands in for it."""
-        known = self.row.get((0, word))
-        if known is not None:
-            return self.scores[known]
-        for n in range(LONGEST, 0, -1):
-            rows = [r for g in grams(word, n) if (r := self.row.get((n, g))) is not None]
-            if rows:
-                return self.scores[rows].mean(axis=0)
-        return np.zeros(len(self.languages))
-
-    def known(self, word: str) -> int:
-        """How many of the word's ``size`` n-grams the model holds."""
-        if (0, word) in self.row:
-            return size(word)
-        return sum((TELLING, gram) in self.row for gram in grams(word, TELLING))
-
 
 def size(word: str) -> int:
     """The number of the word's telling n-grams; a single letter counts as one."""
@@ -149,23 +133,60 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Rows(dict):
-    """Word to its row in ``scores``, filled in as words turn up.  The last two
-    columns hold the number of its known n-grams and of all."""
+    """Word to its row in ``scores``: first the model's own words, then others as they
+    turn up.  The last two columns hold the number of a word's known n-grams and of all."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__()
-        self.model = model
-        self.scores = np.zeros((KEPT_WORDS, len(model.languages) + 2))
+        words = [(word, row) for (n, word), row in model.row.items() if n == 0]
+        super().__init__((word, i) for i, (word, _) in enumerate(words))
+        #: An n-gram has n characters, so those of different lengths never meet.
+        self.grams = {gram: row for (n, gram), row in model.row.items() if n > 0}
+        self.gram_scores = model.scores
+        self.own = self.filled = len(words)
+        self.scores = np.zeros((self.own + KEPT_WORDS, len(model.languages) + 2))
+        self.scores[: self.own, :-2] = model.scores[[row for _, row in words]]
+        self.scores[: self.own, -2:] = np.array([size(word) for word in self]).reshape(-1, 1)
+        self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.scores):  # a single text with very many new words
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        self.scores[row, :-2] = self.model.word(word)
-        self.scores[row, -2:] = self.model.known(word), size(word)
-        self[word] = row
+        row = self[word] = len(self)
+        self.new.append(word)
         return row
 
+    def full(self) -> bool:
+        return len(self) - self.own >= KEPT_WORDS // 2
+
+    def total(self, words: list[str]) -> np.ndarray:
+        """The sum of the words' rows."""
+        used = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.new:
+            self._fill()
+        return self.scores[used].sum(axis=0)
+
+    def _fill(self) -> None:
+        """Scores all new words of a text at once."""
+        while len(self) > len(self.scores):  # a single text with very many new words
+            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+        found = [self._longest_known(word) for word in self.new]
+        lengths = np.array([len(rows) for rows in found])
+        rows = self.scores[self.filled : len(self)]
+        some = lengths > 0
+        if some.any():
+            starts = (np.cumsum(lengths) - lengths)[some]
+            sums = np.add.reduceat(self.gram_scores[list(chain.from_iterable(found))], starts, axis=0)
+            rows[some, :-2] = sums / lengths[some, None]
+        rows[:, -2] = [sum(gram in self.grams for gram in grams(word, TELLING)) for word in self.new]
+        rows[:, -1] = [size(word) for word in self.new]
+        self.filled, self.new = len(self), []
+
+    def _longest_known(self, word: str) -> list[int]:
+        """Rows of the n-grams that stand in for a word the model does not hold."""
+        for n in range(LONGEST, 0, -1):
+            rows = [row for gram in grams(word, n) if (row := self.grams.get(gram)) is not None]
+            if rows:
+                return rows
+        return []
+
 
 def predict(model: LanguageModel) -> Callable[[pd.Series], pd.DataFrame]:
     """A function from texts to their language, its probability and how well the
@@ -182,10 +203,9 @@ def predict(model: LanguageModel) -> Callable[[pd.Series], pd.DataFrame]:
             if not model.languages or not any(c.isalpha() for word in words for c in word):
                 found.append((UNKNOWN, 0.0, 0.0))
                 continue
-            if rows is None or len(rows) >= KEPT_WORDS // 2:
+            if rows is None or rows.full():
                 rows = _Rows(model)
-            used = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
-            *total, held, asked = rows.scores[used].sum(axis=0)
+            *total, held, asked = rows.total(words)
             best = int(np.argmax(total))
             score = 1 / np.exp(np.array(total) - total[best]).sum()
             known = min(1.0, held / asked / max(model.usual[best], 1e-9))
