@@ -209,3 +209,27 @@ def test_failed_daily_run_is_retried_without_duplicates(spark, scratch, odd):
     assert promoted == once
     archived = sorted(r["value"] for r in spark.read.text(zones.archive).collect())
     assert archived == sorted(line for lines in files.values() for line in lines)
+
+
+def test_new_raw_files_are_looked_up_in_few_tasks(spark, scratch, monkeypatch):
+    """However many files have landed, each is not a task, in a first run or a later one."""
+    zones, runs, tasks = Zones(f"{scratch}/zones"), [], []
+
+    def run_to_end(query):
+        runs.append(query.runId)
+        ingest.run_to_end(query)
+
+    monkeypatch.setattr(daily, "run_to_end", run_to_end)
+    os.makedirs(zones.raw)
+    for day in range(2):
+        for i in range(100):
+            with open(f"{zones.raw}/{day}-{i}.json", "w") as file:
+                file.write('{"type":"ad"}\n')
+        daily.promote_events(spark, zones)
+    tracker = spark.sparkContext.statusTracker()
+    for run in runs:
+        for job in tracker.getJobIdsForGroup(run):
+            tasks += [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds]
+    assert len(tasks) > 4
+    assert max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+    assert event_files.read_final(spark, zones.final, view_name=None).count() == 200

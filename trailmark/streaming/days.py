@@ -18,6 +18,7 @@ from trailmark.functions.timeparse import event_time
 from trailmark.schema import EVENT_FIELDS, EVENT_SCHEMA
 from trailmark.sources.compaction import COMPACTED
 from trailmark.sources.events import FINAL_SCHEMA, JSON_LINES_OPTIONS
+from trailmark.sources.files import files_listed_together
 from trailmark.streaming.daily import MAX_FILE_AGE
 from trailmark.streaming.ingest import BOUNDED, run_to_end
 from trailmark.streaming.zones import Zones
@@ -56,16 +57,17 @@ def take_new_rows(
     stream = spark.readStream.schema(FINAL_SCHEMA).options(
         **{**JSON_LINES_OPTIONS, "maxFileAge": MAX_FILE_AGE, **options}
     )
-    query = (
-        stream.json(zones.final)
-        .where(~F.col("run").startswith(COMPACTED))
-        .select(*EVENT_FIELDS)
-        .writeStream.foreachBatch(take)
-        .option("checkpointLocation", zones.checkpoint(job))
-        .trigger(**BOUNDED)
-        .start()
-    )
-    run_to_end(query)
+    with files_listed_together(spark):
+        query = (
+            stream.json(zones.final)
+            .where(~F.col("run").startswith(COMPACTED))
+            .select(*EVENT_FIELDS)
+            .writeStream.foreachBatch(take)
+            .option("checkpointLocation", zones.checkpoint(job))
+            .trigger(**BOUNDED)
+            .start()
+        )
+        run_to_end(query)
 
 
 def read_event_days(
