@@ -59,3 +59,8 @@ def test_windowed_counts(spark, in_parts):
         (0, "click", 3),
         (50, "impression", 1),
     ]
+
+
+def test_type_action_counts_before_the_first_record(spark, tmp_path):
+    (tmp_path / "messages.parquet").mkdir()
+    assert topic.type_action_counts_stream(spark, str(tmp_path)).collect() == []

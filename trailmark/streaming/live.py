@@ -23,7 +23,13 @@ from trailmark.sources.topic import Topic, read_messages
 def start_changelog(
     grouped: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into an epoch changelog."""
+    """Run a streaming aggregation in update mode into an epoch changelog.
+
+    The changelog begins with an epoch without changes, so it can be read before the
+    topic has any record.
+    """
+    nothing = grouped.sparkSession.createDataFrame([], grouped.schema)
+    nothing.write.mode("ignore").parquet(f"{out}/epoch=-1")
 
     def write_epoch(changes: DataFrame, epoch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
