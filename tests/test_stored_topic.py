@@ -64,3 +64,8 @@ def test_windowed_counts(spark, in_parts):
 def test_type_action_counts_before_the_first_record(spark, tmp_path):
     (tmp_path / "messages.parquet").mkdir()
     assert topic.type_action_counts_stream(spark, str(tmp_path)).collect() == []
+
+
+def test_windowed_counts_before_the_first_record(spark, tmp_path):
+    (tmp_path / "messages.parquet").mkdir()
+    assert topic.windowed_counts_stream(spark, str(tmp_path)).collect() == []
