@@ -11,8 +11,10 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -118,6 +120,19 @@ def test_packing_places_every_id_once(documents, texts, empty, partitions):
     assert packing.pack_documents(empty, path).isEmpty()
 
 
+def test_packing_holds_ids_once(monkeypatch):
+    """The ids' column is the buffer they were written to, not a copy."""
+    task = SimpleNamespace(partitionId=lambda: 0)
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: task))
+    pack = packing._pack(vocabulary("byte_bpe_50k.json"), 0, 2048, 4096)
+    texts = ["red and blue " * 2000, None] * 50
+    documents = pa.RecordBatch.from_pydict({"doc_id": range(100), "text": texts})
+    before = pa.total_allocated_bytes()
+    (packed,) = pack(iter([documents]))
+    held = pa.total_allocated_bytes() - before
+    assert held < sum(map(len, packed["ids"].to_pylist())) / 4
+
+
 def test_best_fit_closes_the_fullest():
     bins = packing.BestFit(10, open_sequences=2)
     assert [bins.place(n) for n in (9, 6, 5)] == [(0, 0), (1, 0), (2, 0)]

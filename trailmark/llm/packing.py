@@ -156,25 +156,33 @@ def _repack(capacity: int, open_sequences: int) -> Callable:
 def _pack(vocabulary: str, end_id: int, capacity: int, open_sequences: int) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(vocabulary)
-        end = np.array([end_id], dtype=IDS)
+        end = np.array([end_id], dtype=IDS).tobytes()
         bins = BestFit(capacity, open_sequences)
         sequences_from = TaskContext.get().partitionId() << 40
-        slices = (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE))
-        for batch in slices:
-            rows = []
-            for doc_id, text in zip(
-                batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True
-            ):
-                ids = np.concatenate([encoder.encode(text or ""), end])
-                cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+
+        def placed(documents: pa.RecordBatch) -> pa.RecordBatch:
+            # All ids lie in one buffer, which becomes the column as it is.  Copies for each
+            # piece would take far more memory, and a worker keeps what it once took.
+            ids, rows = bytearray(), []
+            for doc_id, text in zip(documents["doc_id"].to_pylist(), documents["text"], strict=True):
+                before = len(ids)
+                ids += encoder.encode(text.as_py() or "").data
+                ids += end
+                count = (len(ids) - before) // IDS.itemsize
+                cuts = [0, *range(count % capacity or capacity, count + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    rows.append((doc_id, piece, a, b - a, ids[a:b].tobytes()))
-            places = bins.place_all([length for *_, length, _ in rows])
-            columns = zip(
-                *((*row, sequences_from + at, offset) for row, (at, offset) in zip(rows, places, strict=True))
-            )
-            arrays = [pa.array(c, type=f.type) for c, f in zip(columns, PIECES, strict=True)]
-            if arrays:
-                yield pa.RecordBatch.from_arrays(arrays, schema=PIECES)
+                    rows.append((doc_id, piece, a, b - a))
+            lengths = [length for *_, length in rows]
+            ends = pa.array(np.cumsum([0, *lengths]) * IDS.itemsize, pa.int32())
+            column = pa.Array.from_buffers(pa.binary(), len(rows), [None, ends.buffers()[1], pa.py_buffer(ids)])
+            places = bins.place_all(lengths)
+            known = [pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), PIECES, strict=False)]
+            sequences = pa.array([sequences_from + sequence for sequence, _ in places], pa.int64())
+            offsets = pa.array([offset for _, offset in places], pa.int64())
+            return pa.RecordBatch.from_arrays([*known, column, sequences, offsets], schema=PIECES)
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                yield placed(batch.slice(at, SLICE))
 
     return pack
